@@ -46,14 +46,17 @@ def _agg(kind: str, c: Column) -> Column:
     return F.sum(c) if kind == "sum" else F.max(c)
 
 
-def running(df: DataFrame, keys: list[str], order: list[str], aggs: list[Running],
-            block_us: int = HOUR_US) -> DataFrame:
-    """Running sums or maxima per key along ``order``; ``order[0]`` is epoch microseconds.
-
-    ``order`` must break all ties (end it with a unique id). The result keeps every input
-    column and adds one column per aggregate (0 for an empty sum, null for an empty max).
+def running(df: DataFrame, keys: list[str], order: list[str | Column], aggs: list[Running],
+            block_us: int = HOUR_US, block: Column | None = None) -> DataFrame:
+    """Running sums or maxima per key along ``order``.
+
+    Rows are split into blocks by ``block`` (a long that must not decrease along ``order``),
+    by default ``order[0] // block_us`` for an epoch-microsecond first order column. ``keys``
+    may be empty for a global running aggregate. ``order`` must break all ties that matter.
+    The result keeps every input column and adds one column per aggregate (0 for an empty
+    sum, null for an empty max).
     """
-    blk = F.floor(F.col(order[0]) / F.lit(block_us))
+    blk = block if block is not None else F.floor(F.col(order[0]) / F.lit(block_us))
     d = df.withColumn(BLOCK, blk)
     names = [a.name for a in aggs]
     inner = Window.partitionBy(*keys, BLOCK).orderBy(*order)

@@ -25,6 +25,23 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.batch_features(_payments(spark, data_dir))
 
 
+def batch_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the 39-column feature table, write it in fixed column order with a null report
+    alongside, and return the written table.
+
+    Both outputs go to a fresh folder under the session's shared folder; the returned
+    DataFrame reads the written Parquet, so later work starts from the stored table.
+    """
+    from txrisk.session import output_path
+    out = output_path(spark, "batch_feature_table")
+    rows = feature_rows(spark, data_dir)
+    tables.write_table(rows, f"{out}/features", columns=schemas.FEATURE_TABLE_COLUMNS)
+    stored = spark.read.parquet(f"{out}/features")
+    nulls = stored.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in stored.columns])
+    tables.write_table(nulls, f"{out}/null_counts", fmt="json")
+    return stored
+
+
 def rolling_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Payments per sender over the last hour, six hours, day and week up to each payment."""
     d = velocity.rolling_velocity(velocity.with_epoch(_payments(spark, data_dir)))
