@@ -52,33 +52,36 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str,
     """Linear-interpolated percentiles (h = (n - 1) * p) of ``value`` per group, exactly.
 
     Values are first counted per (group, value), so the work grows with distinct values, not
-    rows; cumulative counts run per group with the skew-safe running sum over value buckets.
+    rows. Cumulative counts run per group with the skew-safe running sum; each distinct value
+    then reports which of the wanted order statistics fall in its rank range, and one
+    aggregation per group assembles the interpolated percentiles.
     """
+    names = list(probs)
     v = df.where(F.col(value).isNotNull()).groupBy(*groups, value).agg(F.count(F.lit(1)).alias("_c"))
-    nb = 1024
-    # Order-preserving long bucket of the value: its rank among approximate quantile edges
-    # would need a pass; a monotone transform of the double is enough here.
     x = F.col(value).cast("double")
-    bucket = F.floor(F.signum(x) * F.log1p(F.abs(x)) * nb).cast("long")
+    bucket = F.floor(F.signum(x) * F.log1p(F.abs(x)) * 1024).cast("long")
     cum = blocked.running(v, groups, [F.col(value)], [blocked.Running("_cum", "sum", F.col("_c"))],
                           block=bucket)
-    cum = cum.withColumn("_prev", F.col("_cum") - F.col("_c"))
     n = v.groupBy(*groups).agg(F.sum("_c").alias("_n"))
-    res = n
-    for name, p in probs.items():
-        # Ranks are 1-based: the lower order statistic is at floor(h) + 1, the upper at ceil(h) + 1.
-        h = (F.col("_n") - 1) * F.lit(p)
-        ranks = n.select(*groups, "_n", (F.floor(h) + 1).alias("_lo"), (F.ceil(h) + 1).alias("_hi"),
-                         (h - F.floor(h)).alias("_frac"))
-        j = cum.join(ranks, groups)
-        lo = j.where((F.col("_prev") < F.col("_lo")) & (F.col("_lo") <= F.col("_cum"))).select(
-            *groups, F.col(value).alias("_vlo"), "_frac")
-        hi = j.where((F.col("_prev") < F.col("_hi")) & (F.col("_hi") <= F.col("_cum"))).select(
-            *groups, F.col(value).alias("_vhi"))
-        q = lo.join(hi, groups).select(
-            *groups, (F.col("_vlo") + (F.col("_vhi") - F.col("_vlo")) * F.col("_frac")).alias(name))
-        res = res.join(q, groups, "left")
-    return res.drop("_n")
+    j = cum.join(n, groups)
+    prev = F.col("_cum") - F.col("_c")
+    hits = []
+    for k, name in enumerate(names):
+        h = (F.col("_n") - 1) * F.lit(probs[name])
+        lo, hi = F.floor(h) + 1, F.ceil(h) + 1
+        hits.append(F.struct(F.lit(k).alias("k"), ((prev < lo) & (lo <= F.col("_cum"))).alias("is_lo"),
+                             ((prev < hi) & (hi <= F.col("_cum"))).alias("is_hi"),
+                             (h - F.floor(h)).alias("frac")))
+    e = j.select(*groups, F.col(value).alias("_val"),
+                 F.explode(F.filter(F.array(*hits), lambda t: t["is_lo"] | t["is_hi"])).alias("_t"))
+    per = e.groupBy(*groups, "_t.k").agg(
+        F.max(F.when(F.col("_t.is_lo"), F.col("_val"))).alias("_lo"),
+        F.max(F.when(F.col("_t.is_hi"), F.col("_val"))).alias("_hi"),
+        F.max("_t.frac").alias("_frac"))
+    q = per.withColumn("_q", F.col("_lo") + (F.col("_hi") - F.col("_lo")) * F.col("_frac"))
+    out = q.groupBy(*groups).agg(*[F.max(F.when(F.col("k") == k, F.col("_q"))).alias(name)
+                                   for k, name in enumerate(names)])
+    return out
 
 
 def with_total(df: DataFrame, groups: list[str], count_col: str, out: str) -> DataFrame:

@@ -189,8 +189,8 @@ def error_separation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_reasons(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five strongest stand-in contributions per payment with direction and wording."""
-    from txrisk.plans.features import feature_rows
-    rows = feature_rows(spark, data_dir)
+    from txrisk.plans.features import stored_feature_rows
+    rows = stored_feature_rows(spark, data_dir)
     from txrisk.operators import encode
     coded = encode.model_inputs(rows, encode.sorted_codes(rows))
     contrib = {f: standin.standin_contribution(f) for f in schemas.FEATURE_ORDER}

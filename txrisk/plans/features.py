@@ -25,6 +25,24 @@ def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return features.batch_features(_payments(spark, data_dir))
 
 
+_STORED: dict[tuple[str, str], str] = {}
+
+
+def stored_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feature table written once per application under the shared folder, read back.
+
+    Jobs that use the feature table several times (drift, training, scoring) start from the
+    stored table, which keeps their plans small and their lineage short.
+    """
+    from txrisk.session import output_path
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _STORED:
+        path = output_path(spark, "feature_table")
+        tables.write_table(feature_rows(spark, data_dir), path, columns=schemas.FEATURE_TABLE_COLUMNS)
+        _STORED[key] = path
+    return spark.read.parquet(_STORED[key])
+
+
 def batch_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the 39-column feature table, write it in fixed column order with a null report
     alongside, and return the written table.
