@@ -64,3 +64,31 @@ def is_local(path: str) -> bool:
 def ensure_dir(path: str) -> None:
     if is_local(path):
         os.makedirs(local_path(path), exist_ok=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable on Python workers (once per application).
+
+    Jobs whose tasks run library Python code (Arrow batches in ``mapInPandas``) call this; the
+    package is zipped into the shared folder and added with ``addPyFile``.
+    """
+    import zipfile
+
+    app = spark.sparkContext.applicationId
+    if app in _SHIPPED:
+        return
+    root = os.path.dirname(os.path.abspath(__file__))
+    target = output_path(spark, "package")
+    ensure_dir(target)
+    zpath = f"{local_path(target)}/txrisk.zip"
+    with zipfile.ZipFile(zpath, "w") as z:
+        for folder, _, files in os.walk(root):
+            for name in files:
+                if name.endswith(".py") or name.endswith(".sql"):
+                    full = os.path.join(folder, name)
+                    z.write(full, os.path.join("txrisk", os.path.relpath(full, root)))
+    spark.sparkContext.addPyFile(zpath)
+    _SHIPPED.add(app)
