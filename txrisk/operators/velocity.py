@@ -59,6 +59,8 @@ def rolling_velocity(df: DataFrame, key: str = "sender_cif", value: str = "amoun
         cols[f"tx_count_{name}"] = F.col(f"{name}_n")
         cols[f"tx_sum_{name}"] = F.col(f"{name}_s").cast("double")
     for name in ("1h", "24h"):
+        if name not in windows:
+            continue
         cols[f"tx_avg_{name}"] = F.col(f"{name}_s").cast("double") / F.col(f"{name}_n")
     cols["tx_max_24h"] = F.col("24h_mx")
     cols["amt_zscore_24h"] = _zscore(F.col("24h_n"), F.col("24h_s"), F.col("24h_q"), F.col(value))
