@@ -276,28 +276,37 @@ def explain_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 SCORING_CUTOFF = "2026-02-22 00:00:00"
 
 
-def score_payments_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Fit on payments before the cutoff, save and reload the bundle, then score every payment:
-    boosted probability, anomaly error, blended score, decision and the five main reasons.
-    The scored table is written and read back."""
+def score_features(spark: SparkSession, b: dict, path: str, rows: DataFrame, key: str = "transaction_id",
+                   online: bool = False) -> DataFrame:
+    """Score feature rows with a loaded bundle: boosted probability, anomaly error, blended
+    score (batch or online form, 4 decimals), decision and confidence from the unrounded score
+    and the five main reasons by exact tree Shapley values."""
     from txrisk.operators import explain as reasons
     from txrisk.operators import treeshap
-    path = bundle(spark, data_dir, cutoff=SCORING_CUTOFF)
-    b = load_bundle(spark, path)
     th = b["manifest"]["anomaly"]["threshold"]
     leaves, _ = _shap_tables(spark, path)
-    rows = labelled_vectors(spark, data_dir)
-    scored = fraud_probability(b["boosted"], rows)
-    scored = _errors(b, scored, ["transaction_id", "features", "probability"])
-    scored = treeshap.explain(scored, leaves)
+    d = encode.model_inputs(rows, b["manifest"]["codes"]).withColumn("vec", array_to_vector("features"))
+    scored = fraud_probability(b["boosted"], d.select(key, "features", "vec"))
+    scored = _errors(b, scored, [key, "features", "probability"])
+    scored = treeshap.explain(scored, leaves, key=key)
     contrib = {f: F.col("contributions")[i] for i, f in enumerate(schemas.FEATURE_ORDER)}
-    s = metrics.blend_batch(F.col("probability"), F.col("error"), F.lit(th))
+    blend = metrics.blend_online if online else metrics.blend_batch
+    s = blend(F.col("probability"), F.col("error"), F.lit(th))
     decision, confidence = metrics.decide(s)
-    out = reasons.top_reasons(scored, contrib).select(
-        "transaction_id", round_half_even(s, 4).alias("fraud_score"),
+    return reasons.top_reasons(scored, contrib).select(
+        key, round_half_even(s, 4).alias("fraud_score"),
         round_half_even(F.col("probability"), 4).alias("boosted_score"),
         round_half_even(F.col("error"), 6).alias("ae_anomaly_score"),
         decision.alias("decision"), confidence.alias("confidence"), "top_features")
+
+
+def score_payments_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fit on payments before the cutoff, save and reload the bundle, then score every payment:
+    boosted probability, anomaly error, blended score, decision and the five main reasons.
+    The scored table is written and read back."""
+    path = bundle(spark, data_dir, cutoff=SCORING_CUTOFF)
+    b = load_bundle(spark, path)
+    out = score_features(spark, b, path, stored_feature_rows(spark, data_dir))
     target = output_path(spark, "score_payments_batch")
     tables.write_table(out, target)
     return spark.read.parquet(target)
