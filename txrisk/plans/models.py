@@ -310,3 +310,80 @@ def score_payments_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     target = output_path(spark, "score_payments_batch")
     tables.write_table(out, target)
     return spark.read.parquet(target)
+
+
+# Epochs reported by the training-length sweep.
+SWEEP_EPOCHS = [1] + list(range(10, 201, 10))
+
+
+def epoch_sweep(spark: SparkSession, data_dir: str, epochs: int = 200) -> DataFrame:
+    """Threshold, F1, PR-AUC and validation loss of the autoencoder at epochs 1, 10, ..., 200
+    of one run without early stopping; ``best`` marks the earliest epoch with the top F1."""
+    d = labelled_vectors(spark, data_dir)
+    train = d.where(F.col("split") == "train").cache()
+    means, stds, res, _ = fit_anomaly(train, epochs=epochs, patience=None, snapshot_epochs=set(SWEEP_EPOCHS))
+    legit = prepare.standardize(train.where(F.col("is_fraud") == 0), means, stds)
+    test = prepare.standardize(d.where(F.col("split") == "test"), means, stds)
+    snaps = {e: p for e, p in res.snapshots.items() if e in SWEEP_EPOCHS}
+    th = (autoencoder.score_snapshots(legit, snaps).groupBy("epoch")
+          .agg(F.percentile("error", ANOMALY_PERCENTILE).alias("threshold")))
+    err = autoencoder.score_snapshots(test, snaps, keep=["transaction_id", "is_fraud"]).join(
+        F.broadcast(th), "epoch")
+    f1 = metrics.binary_metrics(err, "is_fraud", F.col("error") > F.col("threshold"), ["epoch", "threshold"],
+                                digits=None).select("epoch", "threshold", "f1")
+    auc = metrics.pr_auc(err, "is_fraud", "error", ["epoch"])
+    losses = spark.createDataFrame([(h["epoch"], h["val_loss"]) for h in res.history if h["epoch"] in snaps],
+                                   "epoch int, val_loss double")
+    out = f1.join(auc, "epoch").join(losses, "epoch")
+    # 21 rows: a global window picks the best one.
+    w = Window.orderBy(F.col("f1").desc(), F.col("epoch"))
+    out = out.withColumn("best", F.row_number().over(w) == 1)
+    train.unpersist()
+    return out.select(F.col("epoch").cast("int"), "threshold", "f1", "pr_auc", "val_loss", "best")
+
+
+BALANCING_METRICS = ["precision", "recall", "f1", "pr_auc", "recall_fake_shipper", "recall_quishing",
+                     "recall_biometric_evasion"]
+
+
+def _test_metrics(model, test: DataFrame) -> dict[str, float]:
+    s = fraud_probability(model, test).select("is_fraud", "fraud_type", "probability").cache()
+    pred = F.col("probability") > 0.5
+    m = metrics.binary_metrics(s, "is_fraud", pred, digits=None).collect()[0]
+    auc = metrics.pr_auc(s, "is_fraud", "probability").collect()[0]["pr_auc"]
+    typ = {r["fraud_type"]: r["recall"] for r in s.where(F.col("is_fraud") == 1).groupBy("fraud_type").agg(
+        (F.count_if(pred) / F.count(F.lit(1))).alias("recall")).collect()}
+    s.unpersist()
+    out = {"precision": m["precision"], "recall": m["recall"], "f1": m["f1"], "pr_auc": float(auc or 0.0)}
+    for t in ("fake_shipper", "quishing", "biometric_evasion"):
+        out[f"recall_{t}"] = typ.get(t)
+    return out
+
+
+def balancing_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Boosted trees on SMOTE-oversampled training rows against boosted trees on the real
+    training rows with positive weight legit / fraud, on the same test rows, per metric."""
+    from txrisk.operators import smote
+    d = labelled_vectors(spark, data_dir)
+    train = d.where(F.col("split") == "train").select("transaction_id", "is_fraud", "features", "vec").cache()
+    test = d.where(F.col("split") == "test").select("is_fraud", "fraud_type", "vec").cache()
+    smoted = smote.smote(train.select("transaction_id", "is_fraud", "features"), seed=SEED)
+    smoted = smoted.withColumn("vec", array_to_vector("features"))
+    est = GBTClassifier(featuresCol="vec", labelCol="is_fraud", seed=SEED, **BOOSTED_PARAMS)
+    with_smote = _test_metrics(est.fit(smoted), test)
+    without_smote = _test_metrics(fit_boosted(train)[0], test)
+    rows = []
+    for name in BALANCING_METRICS:
+        a, b = with_smote[name], without_smote[name]
+        if a is None or b is None:
+            rows.append((name, a, b, None, None))
+            continue
+        delta = b - a
+        winner = "tie" if round(a, 4) == round(b, 4) else ("without_smote" if delta > 0 else "with_smote")
+        rows.append((name, a, b, delta, winner))
+    pa, pb = with_smote["pr_auc"], without_smote["pr_auc"]
+    rows.append(("overall", None, None, None, "without_smote" if round(pb, 4) > round(pa, 4) else "with_smote"))
+    train.unpersist()
+    test.unpersist()
+    return spark.createDataFrame(rows, "metric string, with_smote double, without_smote double, delta double, "
+                                       "winner string")
