@@ -20,12 +20,28 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.payments(spark, data_dir)
 
 
-def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 39-column feature table of the payments in ``data_dir`` (lazy, not written)."""
-    return features.batch_features(_payments(spark, data_dir))
+_STORED: dict[tuple[str, str], str] = {}
+_DEDUPED: dict[tuple[str, str], str] = {}
 
 
-_STORED: dict[tuple[str, str], str] = {}
+def deduplicated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The payments with each id once, written once per application under the shared folder.
+
+    Jobs with several branches over the payments (the feature tables) read this table, so the
+    deduplicating shuffle runs once instead of once per branch.
+    """
+    from txrisk.session import output_path
+    key = (spark.sparkContext.applicationId, data_dir)
+    if key not in _DEDUPED:
+        path = output_path(spark, "payments_once")
+        tables.write_table(_payments(spark, data_dir), path)
+        _DEDUPED[key] = path
+    return spark.read.parquet(_DEDUPED[key])
+
+
+def feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 39-column feature table of the payments in ``data_dir`` (lazy, not written)."""
+    return features.batch_features(deduplicated_payments(spark, data_dir))
 
 
 def stored_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
