@@ -70,6 +70,7 @@ def batch_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_path(spark, "batch_feature_table")
     rows = feature_rows(spark, data_dir)
     tables.write_table(rows, f"{out}/features", columns=schemas.FEATURE_TABLE_COLUMNS)
+    _STORED.setdefault((spark.sparkContext.applicationId, data_dir), f"{out}/features")
     stored = spark.read.parquet(f"{out}/features")
     nulls = stored.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in stored.columns])
     tables.write_table(nulls, f"{out}/null_counts", fmt="json")
