@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import tempfile
 
 import duckdb
 import pytest
@@ -14,10 +13,6 @@ from txrisk.session import local_session
 @pytest.fixture(scope="session")
 def spark():
     s = local_session(4, app="txrisk-tests")
-    if not s.conf.get("spark.checkpoint.dir", None):
-        path = tempfile.mkdtemp(prefix="txrisk-test-")
-        s.conf.set("spark.checkpoint.dir", path)
-        s.sparkContext.setCheckpointDir(path)
     yield s
 
 

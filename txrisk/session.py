@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+import zipfile
 
 from pyspark.sql import SparkSession
 
@@ -34,17 +35,18 @@ def local_session(cores: int | str = "*", app: str = "txrisk") -> SparkSession:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster-shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this setting points at shared storage and is read as given. Only when the
-    session leaves it unset (a local run) is a fresh local folder created and registered.
+    Only a local session that leaves the setting unset gets a fresh local folder; on a cluster
+    the setting is required, since executors do not see one another's disks.
     """
+    context = spark.sparkContext
     path = spark.conf.get(CHECKPOINT_CONF, None)
-    if not path:
-        path = tempfile.mkdtemp(prefix="txrisk-ckpt-")
-        spark.conf.set(CHECKPOINT_CONF, path)
-        spark.sparkContext.setCheckpointDir(path)
-    elif spark.sparkContext.getCheckpointDir() is None:
-        spark.sparkContext.setCheckpointDir(path)
-    return path
+    if context.getCheckpointDir() is None:
+        if not path:
+            if context.master != "local" and not context.master.startswith("local["):
+                raise ValueError(f"{CHECKPOINT_CONF} must name a folder that all executors share")
+            path = tempfile.mkdtemp(prefix="txrisk-")
+        context.setCheckpointDir(path)
+    return path or context.getCheckpointDir()
 
 
 def output_path(spark: SparkSession, name: str) -> str:
@@ -53,43 +55,25 @@ def output_path(spark: SparkSession, name: str) -> str:
     return f"{base}/txrisk/{name}/{uuid.uuid4().hex}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme for code that needs a plain local path."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def ensure_dir(path: str) -> None:
-    if is_local(path):
-        os.makedirs(local_path(path), exist_ok=True)
-
-
 _SHIPPED: set[str] = set()
 
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable on Python workers (once per application).
 
-    Jobs whose tasks run library Python code (Arrow batches in ``mapInPandas``) call this; the
-    package is zipped into the shared folder and added with ``addPyFile``.
+    Jobs whose tasks run library Python code (Arrow batches in ``mapInPandas``) call this; Spark
+    copies the zip from the driver's disk to every executor.
     """
-    import zipfile
-
     app = spark.sparkContext.applicationId
     if app in _SHIPPED:
         return
     root = os.path.dirname(os.path.abspath(__file__))
-    target = output_path(spark, "package")
-    ensure_dir(target)
-    zpath = f"{local_path(target)}/txrisk.zip"
-    with zipfile.ZipFile(zpath, "w") as z:
+    target = os.path.join(os.path.realpath(tempfile.mkdtemp(prefix="txrisk-")), "txrisk.zip")
+    with zipfile.ZipFile(target, "w") as z:
         for folder, _, files in os.walk(root):
             for name in files:
-                if name.endswith(".py") or name.endswith(".sql"):
+                if name.endswith((".py", ".sql")):
                     full = os.path.join(folder, name)
                     z.write(full, os.path.join("txrisk", os.path.relpath(full, root)))
-    spark.sparkContext.addPyFile(zpath)
+    spark.sparkContext.addPyFile(target)
     _SHIPPED.add(app)
