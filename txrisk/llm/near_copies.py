@@ -63,7 +63,7 @@ def bag_signatures(count: int, text: np.ndarray, keys: np.ndarray, weights: np.n
         while len(of):
             width = max(low, 1)
             share = np.minimum((weight - low) / width, 1.0)
-            live, at, time = np.arange(len(of)), seed + np.uint64(level) * _LEVEL, np.zeros(len(of))
+            live, at, time = np.arange(len(of)), seed + np.uint64(level * int(_LEVEL) % 2**64), np.zeros(len(of))
             while len(live):
                 at = mix(at + _STEP)
                 time = time - np.log(_uniform(at)) / width
@@ -100,10 +100,10 @@ def candidate_links(signed: DataFrame) -> DataFrame:
     bands = signed.select("id", F.posexplode("bands").alias("band", "hash"))
     finer = signed.select("id", F.posexplode(F.expr(
         "transform(bands, (b, i) -> xxhash64(b, bands[(i + 1) % size(bands)]))")).alias("band", "hash"))
-    links = None
+    links = None  # leaders are written before they are joined, so that Spark can split a band that many share
     for table in (bands, finer):
-        leaders = table.groupBy("band", "hash").agg(F.min("id").alias("leader"), F.max("id").alias("other")).where(
-            "leader < other").drop("other")
+        leaders = stored(table.groupBy("band", "hash").agg(
+            F.min("id").alias("leader"), F.max("id").alias("other")).where("leader < other").drop("other"), "leaders")
         found = table.join(leaders, ["band", "hash"]).where("id > leader").select("id", "leader")
         links = found if links is None else links.unionByName(found)
     return links.distinct()
@@ -116,7 +116,7 @@ def verified_links(docs: DataFrame, links: DataFrame, similarity: float, per_buc
     """
     links = stored(links, "candidate_links")
     buckets = 1 + 2 * row_count_partitions(links.count(), per_bucket)
-    parts = links.groupBy("leader").agg(F.ceil(F.count("*") / per_bucket).cast("int").alias("parts"))
+    parts = stored(links.groupBy("leader").agg(F.ceil(F.count("*") / per_bucket).cast("int").alias("parts")), "parts")
     members = links.join(parts, "leader").select(
         "id", "leader", F.pmod(F.xxhash64("id"), "parts").alias("part"), F.lit(False).alias("leads"))
     heads = parts.select(F.col("leader").alias("id"), "leader",
@@ -169,7 +169,7 @@ def connected(links: DataFrame) -> DataFrame:
     edges, before = links.select(F.col("id").alias("a"), F.col("leader").alias("b")), None
     while True:
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least("a", F.min("b")).alias("m"))
+        least = stored(both.groupBy("a").agg(F.least("a", F.min("b")).alias("m")), "least")
         large = both.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("m").alias("b")).distinct()
         large = large.where("a <> b")
         small = large.groupBy("a").agg(F.min("b").alias("m"))
@@ -195,7 +195,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     one_each = rows.where(counted).join(texts.hint("shuffle_hash"), ["h1", "h2"]).where("doc_id = id").select("id", "text")
     links = verified_links(one_each, candidate_links(stored(sign_documents(one_each), "signatures")), similarity)
     roots = connected(stored(links, "verified_links"))
-    classes = texts.join(roots, "id", "left").select("h1", "h2", F.coalesce("root", "id").alias("class_id"))
+    classes = stored(texts.join(roots, "id", "left").select("h1", "h2", F.coalesce("root", "id").alias("class_id")), "classes")
     return (rows.select("doc_id", "h1", "h2", counted.alias("counted")).join(classes, ["h1", "h2"], "left")
             .select("doc_id", F.when(F.col("counted"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"))
             .withColumn("stays", F.coalesce(F.col("doc_id") == F.col("class_id"), F.lit(True))))

@@ -123,7 +123,8 @@ def replace_personal_data(docs: DataFrame, secret: str = "change-me") -> DataFra
     drawn = draw_surrogates(parts.select("kind", "element").distinct(), secret)
     written = parts.join(drawn, ["kind", "element"]).groupBy("surface", "kind").agg(
         F.transform(F.array_sort(F.collect_list(F.struct("place", "surrogate"))), lambda s: s["surrogate"]).alias("surrogates"))
-    by_row = places.join(written.select("surface", _render().alias("written")), "surface").groupBy("at").agg(
+    written = stored(written.select("surface", _render().alias("written")), "written")
+    by_row = places.join(written, "surface").groupBy("at").agg(
         F.map_from_entries(F.collect_list(F.struct("surface", "written"))).alias("new"))
     between = F.split("row.text", ENTITY, -1)
     text = F.array_join(F.zip_with(between, "found", lambda b, f: F.concat(b, F.coalesce(F.col("new")[f], F.lit("")))), "")

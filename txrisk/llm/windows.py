@@ -77,16 +77,19 @@ def repeated_windows(docs: DataFrame, rule: WindowRule, per_bucket: int = 10_000
     buckets, and what they leave open is counted window by window.
     """
     runs = stored(find_runs(docs, rule), "runs")
-    grams = runs.groupBy("gram").agg(F.count("*").alias("n"), F.min("rank").alias("lowest"),
-                                     F.min("content").alias("a"), F.max("content").alias("b")).where("n > 1")
+    # totals are written before they are joined, so that Spark can split a gram or content that many runs share
+    grams = stored(runs.groupBy("gram").agg(
+        F.count("*").alias("n"), F.min("rank").alias("lowest"), F.min("content").alias("a"),
+        F.max("content").alias("b")).where("n > 1"), "grams")
     shared = stored(runs.join(grams, "gram"), "shared_runs")
     settled = shared.where("a = b" + (" AND rank > lowest" if rule.later else ""))
 
     edges = shared.where("a <> b").select(*runs.columns)
-    contents = edges.groupBy("gram", "content").agg(
-        F.count("*").alias("copies"), F.min(F.struct("rank", "key", "first")).alias("least"))
-    split = contents.groupBy("gram").agg(F.ceil(F.count("*") / per_bucket).cast("int").alias("parts"))
-    edges = stored(edges.join(contents, ["gram", "content"]).join(split, "gram"), "edge_runs")
+    contents = stored(edges.groupBy("gram", "content").agg(
+        F.count("*").alias("copies"), F.min(F.struct("rank", "key", "first")).alias("least")), "contents")
+    parts = contents.groupBy("gram").agg(F.ceil(F.count("*") / per_bucket).cast("int").alias("parts"))
+    contents = stored(contents.join(stored(parts, "parts"), "gram"), "dealt_contents")
+    edges = stored(edges.join(contents, ["gram", "content"]), "edge_runs")
     copied = edges.where("rank > least.rank" if rule.later else "copies > 1")
     open_runs = edges.where("rank = least.rank" if rule.later else
                             "rank = least.rank AND key = least.key AND first = least.first")
