@@ -29,6 +29,8 @@ PATTERNS = {
     "name": rf"(?<![\p{{L}}])(?:{_TITLE}) \p{{Lu}}\p{{Ll}}{{1,30}}+(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{0,2}}",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
+#: Every entity has a digit, an at sign or a title; most texts have none and need no closer look.
+HINT = rf"[0-9@]|(?:{_TITLE}) "
 
 #: Characters are drawn from the string that holds them.
 KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêìíòóôöùúü",
@@ -112,8 +114,9 @@ def replace_personal_data(docs: DataFrame, secret: str = "change-me") -> DataFra
     ``secret`` keys the surrogates: the same one gives the same surrogates over the same entities. All other columns and
     all rows stay as they are; null and empty texts hold no entities. n_chars, if there, is counted anew where a text changes.
     """
+    docs = docs.drop("n_entities")
     columns = docs.columns
-    marked = F.coalesce(F.col("text").rlike(ENTITY), F.lit(False))
+    marked = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
     hits = stored(docs.where(marked).select(F.struct(*columns).alias("row"), F.monotonically_increasing_id().alias("at"))
                   .withColumn("found", F.regexp_extract_all("row.text", F.lit(ENTITY), F.lit(0))), "entities")
     places = hits.select("at", F.explode(F.array_distinct("found")).alias("surface"))
