@@ -19,25 +19,29 @@ from txrisk.llm.substrings import remove_repeated_bytes
 from txrisk.llm.surrogates import replace_personal_data
 
 
+#: The row number's column while a stage runs.
+ROW = "_row_number"
+
+
 def _numbered(docs: DataFrame) -> DataFrame:
-    return docs.withColumn("row", F.monotonically_increasing_id())
+    return docs.withColumn(ROW, F.monotonically_increasing_id())
 
 
 def _only(docs: DataFrame, good: DataFrame) -> DataFrame:
     """The numbered rows of ``docs`` whose number is a doc_id of ``good``."""
-    good = good.select(F.col("doc_id").alias("row"))
-    return _numbered(docs).join(good.hint("shuffle_hash"), "row", "left_semi").drop("row")
+    good = good.select(F.col("doc_id").alias(ROW))
+    return _numbered(docs).join(good.hint("shuffle_hash"), ROW, "left_semi").drop(ROW)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rows = _numbered(docs).withColumn("doc_id", F.col("row"))
+    rows = _numbered(docs).withColumn("doc_id", F.col(ROW))
     return _only(docs, judge_quality(rows, vocabulary_path("piece_bpe_32k.model")).where("kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _only(docs, near_duplicates(_numbered(docs).withColumn("doc_id", F.col("row"))).where("stays"))
+    return _only(docs, near_duplicates(_numbered(docs).withColumn("doc_id", F.col(ROW))).where("stays"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -46,10 +50,10 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
     Where a string ends inside a character, the rest of that character goes too.
     """
     rows = _numbered(docs)
-    kept = remove_repeated_bytes(rows.withColumn("doc_id", F.col("row"))).where("n_removed = 0 OR n_removed < n_bytes")
+    kept = remove_repeated_bytes(rows.withColumn("doc_id", F.col(ROW))).where("n_removed = 0 OR n_removed < n_bytes")
     text = F.col("kept").cast("string")
     text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(text), "�", "")).otherwise(text)
-    return (rows.drop("text").join(kept.select(F.col("doc_id").alias("row"), text.alias("text")), "row")
+    return (rows.drop("text").join(kept.select(F.col("doc_id").alias(ROW), text.alias("text")), ROW)
             .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
 
 
