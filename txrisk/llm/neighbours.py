@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk.llm.frames import map_batches, row_count_partitions, stored
+from txrisk.llm.frames import map_batches, stored
 from txrisk.session import ship_package
 
 
