@@ -36,10 +36,6 @@ def round_half_even(x: str | Column, digits: int) -> Column:
     return F.rint(col(x) * scale) / scale
 
 
-def no_neg_zero(x: Column) -> Column:
-    return x + F.lit(0.0)
-
-
 def bank_norm(c: str | Column = "receiver_bank_code") -> Column:
     """Receiving bank code trimmed and upper-cased; null stays null."""
     return F.upper(F.trim(col(c)))

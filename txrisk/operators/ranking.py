@@ -8,7 +8,7 @@ rows in earlier buckets, read from a small per-bucket count table.
 from __future__ import annotations
 
 from pyspark.ml.feature import Bucketizer
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from txrisk.operators import blocked
@@ -32,7 +32,7 @@ def position(df: DataFrame, groups: list[str], key: str, tiebreak: str, out: str
         d = df.withColumn("_bkt", bucket)
     else:
         probs = [i / buckets for i in range(1, buckets)]
-        edges = sorted(set(df.approxQuantile(key, probs, 0.001)))
+        edges = sorted(set(df.approxQuantile(key, probs, min(0.001, 0.25 / buckets))))
         splits = [float("-inf")] + edges + [float("inf")]
         d = Bucketizer(splits=splits, inputCol=key, outputCol="_bktd",
                        handleInvalid="keep").transform(df.withColumn(key, F.col(key).cast("double"))
@@ -82,16 +82,3 @@ def exact_percentiles(df: DataFrame, groups: list[str], value: str,
     out = q.groupBy(*groups).agg(*[F.max(F.when(F.col("k") == k, F.col("_q"))).alias(name)
                                    for k, name in enumerate(names)])
     return out
-
-
-def with_total(df: DataFrame, groups: list[str], count_col: str, out: str) -> DataFrame:
-    """Attach the total of ``count_col`` per group (or overall) to a small aggregated table."""
-    totals = df.groupBy(*groups).agg(F.sum(count_col).alias(out)) if groups else \
-        df.agg(F.sum(count_col).alias(out))
-    if groups:
-        return df.join(totals, groups)
-    return df.join(F.broadcast(totals), how="left")
-
-
-def ordered_value(col: Column) -> Column:
-    return col

@@ -19,7 +19,7 @@ def stratified_split(df: DataFrame, label: str = "is_fraud", test_share: float =
     d = df.withColumn("_u", hash_unit(f"split:{seed}", id_col))
     d = ranking.position(d, [label], "_u", id_col, out="_pos", key_in_unit=True)
     sizes = df.groupBy(label).agg(F.count(F.lit(1)).alias("_c"))
-    d = d.join(sizes, label)
+    d = d.join(F.broadcast(sizes), label)  # one row per class
     test = F.col("_pos") < F.ceil(F.lit(test_share) * F.col("_c"))
     out = d.withColumn("split", F.when(test, F.lit("test")).otherwise(F.lit("train")))
     if "fraud_type" in out.columns:

@@ -9,7 +9,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk import schemas
 from txrisk.functions.columns import round_half_even
 from txrisk.operators import calendar, graph, metrics, ranking, split
 from txrisk.sources import tables
@@ -96,7 +95,7 @@ def amount_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     hi = F.col("q3") + 1.5 * F.col("_iqr")
     a = F.col("amount_vnd")
     inside = (a >= lo) & (a <= hi)
-    stats = d.join(q, "fraud_type").groupBy("fraud_type", "q1", "median", "q3").agg(
+    stats = d.join(F.broadcast(q), "fraud_type").groupBy("fraud_type", "q1", "median", "q3").agg(
         F.min(F.when(inside, a)).alias("lower_whisker"),
         F.max(F.when(inside, a)).alias("upper_whisker"),
         F.count_if(~inside).alias("outliers"))
@@ -232,5 +231,3 @@ SELECT column_name, null_count, round_even(100.0 * null_count / rows, 2) AS null
                  count(*) - count(fraud_type)]) AS null_count,
          count(*) AS rows
   FROM payments)"""
-
-_ = schemas

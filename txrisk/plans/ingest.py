@@ -68,9 +68,11 @@ def export_payments_csv(spark: SparkSession, data_dir: str) -> DataFrame:
         .when(~F.col("is_biometric_verified"), F.lit("False")).alias("is_biometric_verified"),
         "device_mac_hash", F.col("is_fraud").cast("string").alias("is_fraud"), "fraud_type")
     (text.write.mode("overwrite").option("header", True).option("escape", '"')
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .option("nullValue", "").option("emptyValue", "").csv(f"{out}/payments_csv"))
     schema = ", ".join(f"{c} string" for c in schemas.PAYMENT_COLUMNS)
-    return (spark.read.schema(schema).option("header", True).option("escape", '"')
+    return (spark.read.schema(schema).option("header", True).option("escape", '"').option("multiLine", True)
+            .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(f"{out}/payments_csv"))
 
 
@@ -90,17 +92,15 @@ def merge_legacy_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Upsert the older export (typology filled) into the payment history keyed by id.
 
     The history is a written table; each merge writes a new version folder, so a merge never
-    reads the files it overwrites. The merge runs twice to show that a rerun changes nothing.
+    reads the files it overwrites.
     """
     out = output_path(spark, "merge_legacy_payments")
     current = tables.normalise_codes(tables.payments(spark, data_dir)).select(
         *schemas.PAYMENT_COLUMNS).withColumn("source", F.lit("current"))
     tables.write_table(current, f"{out}/v0")
     legacy = _legacy_typed(spark, data_dir)
-    for version in (1, 2):
-        history = spark.read.parquet(f"{out}/v{version - 1}")
-        tables.write_table(merge_by_id(history, legacy), f"{out}/v{version}")
-    return spark.read.parquet(f"{out}/v2")
+    tables.write_table(merge_by_id(spark.read.parquet(f"{out}/v0"), legacy), f"{out}/v1")
+    return spark.read.parquet(f"{out}/v1")
 
 
 def backfill_fraud_type(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ from __future__ import annotations
 import json
 import time
 
-import numpy as np
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -20,7 +19,7 @@ from pyspark.sql import functions as F
 
 from txrisk import schemas
 from txrisk.functions.columns import hash_unit, round_half_even
-from txrisk.operators import autoencoder, encode, metrics, prepare, split
+from txrisk.operators import autoencoder, encode, metrics, prepare, ranking, split
 from txrisk.plans.features import stored_feature_rows
 from txrisk.session import output_path
 from txrisk.sources import tables
@@ -88,8 +87,9 @@ def fit_anomaly(train: DataFrame, epochs: int = 50, patience: int | None = 10,
     res = autoencoder.train(fit_rows, val_rows, epochs=epochs, patience=patience,
                             snapshot_epochs=snapshot_epochs)
     errors = autoencoder.score(scaled, res.params)
-    stats = errors.agg(F.percentile("error", ANOMALY_PERCENTILE).alias("threshold"),
-                       F.avg("error").alias("mean_error"), F.stddev_pop("error").alias("std_error")).collect()[0]
+    cut = ranking.exact_percentiles(errors.withColumn("all", F.lit(1)), ["all"], "error", {"threshold": ANOMALY_PERCENTILE})
+    stats = errors.agg(F.avg("error").alias("mean_error"), F.stddev_pop("error").alias("std_error")).join(
+        F.broadcast(cut.select("threshold"))).collect()[0]
     return means, stds, res, {k: float(stats[k]) for k in ("threshold", "mean_error", "std_error")}
 
 
@@ -143,10 +143,8 @@ def load_bundle(spark: SparkSession, path: str) -> dict:
     manifest = json.loads(row["manifest"])
     out = {"manifest": manifest, "ae": autoencoder.unpack(row["weights"]),
            "boosted": GBTClassificationModel.load(f"{path}/boosted")}
-    try:
-        out["forest"] = RandomForestClassificationModel.load(f"{path}/forest")
-    except Exception:
-        out["forest"] = None
+    fitted = manifest["training_seconds"]["forest"] is not None
+    out["forest"] = RandomForestClassificationModel.load(f"{path}/forest") if fitted else None
     return out
 
 
@@ -244,15 +242,6 @@ def evaluate_models_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return result
 
 
-def class_balance_after(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Training rows per class before resampling (for reports)."""
-    d = labelled_vectors(spark, data_dir).where(F.col("split") == "train")
-    return d.groupBy("is_fraud").agg(F.count(F.lit(1)).alias("rows"))
-
-
-_ = np
-
-
 def _shap_tables(spark: SparkSession, path: str):
     from txrisk.operators import treeshap
     trees, weights = treeshap.read_gbt(spark, f"{path}/boosted")

@@ -43,18 +43,6 @@ TET_DATES = T.StructType([
     T.StructField("tet_date", T.DateType()),
 ])
 
-# The parsed body of a scoring request; every field optional so that bad bodies still parse.
-REQUEST_BODY = T.StructType([
-    T.StructField("amount_vnd", T.StringType()),
-    T.StructField("sender_cif", T.StringType()),
-    T.StructField("receiver_cif", T.StringType()),
-    T.StructField("receiver_bank_code", T.StringType()),
-    T.StructField("transaction_type", T.StringType()),
-    T.StructField("is_biometric_verified", T.StringType()),
-    T.StructField("device_mac_hash", T.StringType()),
-    T.StructField("timestamp", T.StringType()),
-])
-
 # Reference values of the domain.
 # Receiving institutions: eight banks, then the three e-wallets.
 BANK_CODES = ["VCB", "TCB", "BIDV", "VPB", "ACB", "MBB", "TPB", "STB", "MOMO", "ZALOPAY", "VNPAY"]
