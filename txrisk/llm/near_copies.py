@@ -4,7 +4,8 @@ A shingle that occurs c times in a document weighs c. Weights are cut at powers
 Poisson process of hash-drawn points in each stretch up to its weight; in the last one, points above the
 weight are thinned out. Each point falls into one register, which keeps the earliest. Two documents then agree in a
 register with the probability of their weighted Jaccard similarity. Documents that agree in a whole band are held
-against the band's first document, and linked if their shingles overlap enough.
+against the band's first document, and linked if their shingles overlap enough. Those of a band that this leaves in
+different classes are held against each other wherever their signatures agree well enough for a link.
 """
 
 from __future__ import annotations
@@ -20,6 +21,9 @@ from txrisk.llm.frames import map_batches, read_documents, row_count_partitions,
 
 BANDS, ROWS = 21, 6
 REGISTERS = BANDS * ROWS
+#: Of the documents with the least similarity that links them, 0.1% agree in fewer registers than this many deviations
+#: below the mean.
+DEVIATIONS = 3.0
 _STEP, _LEVEL, _ROW = (np.uint64(x) for x in (0x9E3779B97F4A7C15, 0xD1B54A32D192ED03, 0x8CB92BA72F3D8DD7))
 
 
@@ -81,7 +85,7 @@ def bag_signatures(count: int, text: np.ndarray, keys: np.ndarray, weights: np.n
 
 
 def sign_documents(docs: DataFrame) -> DataFrame:
-    """One row per document with words: id and the hashes of its bands."""
+    """One row per document with words: id, the hashes of its bands, and one byte per register as its marks."""
 
     def work(batch: pa.RecordBatch):
         texts, ids = batch.column("text").to_pylist(), batch.column("id").to_numpy()
@@ -90,23 +94,65 @@ def sign_documents(docs: DataFrame) -> DataFrame:
             bands = np.zeros((len(held), BANDS), dtype=np.uint64)
             for k in range(ROWS):
                 bands = mix(bands + signatures[:, k * BANDS:(k + 1) * BANDS] + np.arange(BANDS, dtype=np.uint64))
-            yield {"id": ids[row:row + len(held)], "bands": list(bands.view(np.int64))}
+            marks = mix(signatures).astype(np.uint8)
+            yield {"id": ids[row:row + len(held)], "bands": list(bands.view(np.int64)), "marks": [m.tobytes() for m in marks]}
 
-    return map_batches(docs.select("id", "text"), work, "id bigint, bands array<bigint>")
+    return map_batches(docs.select("id", "text"), work, "id bigint, bands array<bigint>, marks binary")
 
 
-def candidate_links(signed: DataFrame) -> DataFrame:
-    """(id, leader): each document with the smallest id of every band it shares, and of every pair of such bands."""
-    bands = signed.select("id", F.posexplode("bands").alias("band", "hash"))
-    finer = signed.select("id", F.posexplode(F.expr(
-        "transform(bands, (b, i) -> xxhash64(b, bands[(i + 1) % size(bands)]))")).alias("band", "hash"))
-    links = None  # leaders are written before they are joined, so that Spark can split a band that many share
-    for table in (bands, finer):
-        leaders = stored(table.groupBy("band", "hash").agg(
-            F.min("id").alias("leader"), F.max("id").alias("other")).where("leader < other").drop("other"), "leaders")
-        found = table.join(leaders, ["band", "hash"]).where("id > leader").select("id", "leader")
-        links = found if links is None else links.unionByName(found)
-    return links.distinct()
+def shared_bands(signed: DataFrame) -> DataFrame:
+    """(band, id, leader): all documents of every band that several share, but for its leader, the smallest id."""
+    bands = signed.select("id", F.explode("bands").alias("band"))
+    # leaders are written before they are joined, so that Spark can split a band that many share
+    leaders = stored(bands.groupBy("band").agg(F.min("id").alias("leader"), F.max("id").alias("other"))
+                     .where("leader < other").drop("other"), "leaders")
+    return bands.join(leaders, "band").where("id > leader")
+
+
+def links_between_classes(signed: DataFrame, shared: DataFrame, roots: DataFrame, similarity: float, nearest: bool,
+                          per_cell: int = 2_000) -> DataFrame:
+    """(id, leader): pairs that share a band, lie in different classes and have signatures as alike as links have.
+
+    ``roots`` names the classes so far. With ``nearest``, each document outside its band's first class gets only its
+    most similar partner of each cell. A band's documents meet in cells of at most about ``per_cell`` by ``per_cell``.
+    """
+    roots = roots.distinct()
+    named = (shared.join(roots, "id", "left").join(roots.toDF("leader", "lead_root"), "leader", "left")
+             .select("band", "id", F.coalesce("root", "id").alias("root"), F.coalesce("lead_root", "leader").alias("lead_root"))
+             .withColumn("apart", F.col("root") != F.col("lead_root")))
+    named = stored(named, "classes_of_bands")
+    cells = lambda count: F.ceil(count / per_cell).cast("int")
+    split = stored(named.groupBy("band").agg(cells(F.count("*")).alias("columns"), cells(F.count_if("apart")).alias("rows"),
+                                             F.min("root").alias("low"), F.max("root").alias("high"))
+                   .where("rows > 0 AND low < high").drop("low", "high"), "open_bands")
+    held = named.join(split, "band").join(signed.select("id", "marks"), "id")
+    upto = lambda count: F.explode(F.sequence(F.lit(0), F.col(count) - 1))
+    asked = held.where("apart").select("*", F.pmod(F.xxhash64("id", F.lit(1)), "rows").alias("r"), upto("columns").alias("c"))
+    others = held.select("*", upto("rows").alias("r"), F.pmod(F.xxhash64("id"), "columns").alias("c"))
+    columns = ["band", "id", "root", "marks", F.col("r").cast("int"), F.col("c").cast("int")]
+    table = asked.select(*columns, F.lit(True).alias("asks")).unionByName(others.select(*columns, F.lit(False).alias("asks")))
+    total = split.agg(F.sum(F.col("rows") * F.col("columns"))).first()[0] or 0
+    buckets = row_count_partitions(total, 20)
+    least = int(REGISTERS * similarity - DEVIATIONS * np.sqrt(REGISTERS * similarity * (1 - similarity)))
+
+    def meet(pdf: pd.DataFrame) -> pd.DataFrame:
+        found = [np.empty((0, 2), dtype=np.int64)]
+        for _, cell in pdf.groupby(["band", "r", "c"], sort=False):
+            asks = cell["asks"].to_numpy()
+            marks = np.frombuffer(b"".join(cell["marks"]), dtype=np.uint8).reshape(len(cell), REGISTERS)
+            ids, root = cell["id"].to_numpy(), cell["root"].to_numpy()
+            near, near_ids, near_root = marks[~asks], ids[~asks], root[~asks]
+            for one in np.flatnonzero(asks) if len(near) else ():
+                agree = np.where(near_root == root[one], 0, np.count_nonzero(near == marks[one], axis=1))
+                partners = np.flatnonzero(agree >= least)
+                if nearest and len(partners):
+                    partners = [agree.argmax()]
+                found.append(np.stack((np.full(len(partners), ids[one]), near_ids[partners]), axis=1))
+        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
+        return pd.DataFrame({"id": pairs[:, 1], "leader": pairs[:, 0]})
+
+    bucket = F.pmod(F.xxhash64("band", "r", "c"), F.lit(buckets)).alias("bucket")
+    return table.select("*", bucket).groupBy("bucket").applyInPandas(meet, "id bigint, leader bigint").distinct()
 
 
 def verified_links(docs: DataFrame, links: DataFrame, similarity: float, per_bucket: int = 4_000) -> DataFrame:
@@ -182,6 +228,25 @@ def connected(links: DataFrame) -> DataFrame:
         before = now
 
 
+def linked_classes(docs: DataFrame, similarity: float) -> DataFrame:
+    """(id, root) of every document with a near copy.
+
+    Bands' leaders join most copies. Then each document left apart is tried with its most similar partner, and last
+    with all that remain, so that no pair of a band that could join two classes is left out.
+    """
+    signed = stored(sign_documents(docs), "signatures")
+    shared = stored(shared_bands(signed), "shared_bands")
+    links = stored(verified_links(docs, shared.select("id", "leader").distinct(), similarity), "verified_links")
+    roots = connected(links)
+    for nearest in (True, False):
+        pairs = stored(links_between_classes(signed, shared, roots, similarity, nearest), "pairs_between_classes")
+        if pairs.isEmpty():
+            break
+        links = links.unionByName(stored(verified_links(docs, pairs, similarity), "verified_links"))
+        roots = connected(links)
+    return roots
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     """Each row's doc_id with its class_id, the smallest doc_id of all near copies, and whether it stays.
 
@@ -193,8 +258,7 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     counted = F.col("doc_id").isNotNull() & F.col("text").rlike(r"[^\x20\x09-\x0D]")
     texts = stored(rows.where(counted).groupBy("h1", "h2").agg(F.min("doc_id").alias("id")), "texts")
     one_each = rows.where(counted).join(texts.hint("shuffle_hash"), ["h1", "h2"]).where("doc_id = id").select("id", "text")
-    links = verified_links(one_each, candidate_links(stored(sign_documents(one_each), "signatures")), similarity)
-    roots = connected(stored(links, "verified_links"))
+    roots = linked_classes(one_each, similarity)
     classes = stored(texts.join(roots, "id", "left").select("h1", "h2", F.coalesce("root", "id").alias("class_id")), "classes")
     return (rows.select("doc_id", "h1", "h2", counted.alias("counted")).join(classes, ["h1", "h2"], "left")
             .select("doc_id", F.when(F.col("counted"), F.col("class_id")).otherwise(F.col("doc_id")).alias("class_id"))
