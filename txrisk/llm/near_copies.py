@@ -116,7 +116,6 @@ def links_between_classes(signed: DataFrame, shared: DataFrame, roots: DataFrame
     ``roots`` names the classes so far. With ``nearest``, each document outside its band's first class gets only its
     most similar partner of each cell. A band's documents meet in cells of at most about ``per_cell`` by ``per_cell``.
     """
-    roots = roots.distinct()
     named = (shared.join(roots, "id", "left").join(roots.toDF("leader", "lead_root"), "leader", "left")
              .select("band", "id", F.coalesce("root", "id").alias("root"), F.coalesce("lead_root", "leader").alias("lead_root"))
              .withColumn("apart", F.col("root") != F.col("lead_root")))
@@ -236,14 +235,13 @@ def linked_classes(docs: DataFrame, similarity: float) -> DataFrame:
     """
     signed = stored(sign_documents(docs), "signatures")
     shared = stored(shared_bands(signed), "shared_bands")
-    links = stored(verified_links(docs, shared.select("id", "leader").distinct(), similarity), "verified_links")
-    roots = connected(links)
+    roots = connected(stored(verified_links(docs, shared.select("id", "leader").distinct(), similarity), "verified_links"))
     for nearest in (True, False):
         pairs = stored(links_between_classes(signed, shared, roots, similarity, nearest), "pairs_between_classes")
         if pairs.isEmpty():
             break
-        links = links.unionByName(stored(verified_links(docs, pairs, similarity), "verified_links"))
-        roots = connected(links)
+        links = stored(verified_links(docs, pairs, similarity), "verified_links")
+        roots = connected(roots.withColumnRenamed("root", "leader").unionByName(links))
     return roots
 
 
