@@ -154,7 +154,29 @@ def links_between_classes(signed: DataFrame, shared: DataFrame, roots: DataFrame
     return table.select("*", bucket).groupBy("bucket").applyInPandas(meet, "id bigint, leader bigint").distinct()
 
 
-def verified_links(docs: DataFrame, links: DataFrame, similarity: float, per_bucket: int = 4_000) -> DataFrame:
+def shingle_bags(docs: DataFrame, shared: DataFrame) -> DataFrame:
+    """(id, items) of all documents that share a band: their shingles with repeats, four bytes each.
+
+    Only these documents can be linked, so no later step has to read or move texts.
+    """
+
+    def pack(batch: pa.RecordBatch):
+        texts = batch.column("text").to_pylist()
+        for row, held in blocks(texts):
+            text, keys, weights = weigh(*shingles(held))
+            # the k-th repeat of a shingle is an element of its own, so that sets overlap as the bags do
+            repeat = np.arange(int(weights.sum())) - np.repeat(np.cumsum(weights) - weights, weights)
+            items = (mix(np.repeat(keys, weights) + repeat.astype(np.uint64) * _STEP) >> np.uint64(32)).astype("<u4")
+            bounds = np.searchsorted(np.repeat(text, weights), np.arange(len(held) + 1))
+            yield {"id": batch.column("id").slice(row, len(held)), "items": [
+                items[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)]}
+
+    ids = shared.select("id").unionByName(shared.select(F.col("leader").alias("id"))).distinct()
+    wanted = docs.select("id", "text").join(ids.hint("shuffle_hash"), "id", "left_semi")
+    return map_batches(wanted, pack, "id bigint, items binary")
+
+
+def verified_links(bags: DataFrame, links: DataFrame, similarity: float, per_bucket: int = 4_000) -> DataFrame:
     """The ``links`` whose documents' shingles overlap by ``similarity`` or more, counted with their repeats.
 
     A leader of many documents is copied to as many buckets as they fill.
@@ -170,23 +192,7 @@ def verified_links(docs: DataFrame, links: DataFrame, similarity: float, per_buc
     roles = members.unionByName(heads).select(
         "id", F.struct("leader", "leads", F.pmod(F.xxhash64("leader", "part"), F.lit(buckets)).alias("bucket")).alias("r"))
     roles = roles.groupBy("id").agg(F.collect_set("r").alias("roles"))
-
-    def pack(batch: pa.RecordBatch):
-        texts = batch.column("text").to_pylist()
-        for row, held in blocks(texts):
-            text, keys, weights = weigh(*shingles(held))
-            # the k-th repeat of a shingle is an element of its own, so that sets overlap as the bags do
-            repeat = np.arange(int(weights.sum())) - np.repeat(np.cumsum(weights) - weights, weights)
-            items = (mix(np.repeat(keys, weights) + repeat.astype(np.uint64) * _STEP) >> np.uint64(32)).astype("<u4")
-            bounds = np.searchsorted(np.repeat(text, weights), np.arange(len(held) + 1))
-            yield {"id": batch.column("id").slice(row, len(held)), "items": [
-                items[a:b].tobytes() for a, b in zip(bounds[:-1], bounds[1:], strict=True)],
-                "roles": batch.column("roles").slice(row, len(held))}
-
-    wanted = docs.select("id", "text").join(roles.hint("shuffle_hash"), "id")
-    kind = "array<struct<leader:bigint,leads:boolean,bucket:bigint>>"
-    packed = map_batches(wanted, pack, f"id bigint, items binary, roles {kind}")
-    packed = packed.select("id", "items", F.inline("roles"))
+    packed = bags.join(roles, "id").select("id", "items", F.inline("roles"))
 
     def compare(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.drop_duplicates(["id", "leader"])
@@ -235,12 +241,13 @@ def linked_classes(docs: DataFrame, similarity: float) -> DataFrame:
     """
     signed = stored(sign_documents(docs), "signatures")
     shared = stored(shared_bands(signed), "shared_bands")
-    roots = connected(stored(verified_links(docs, shared.select("id", "leader").distinct(), similarity), "verified_links"))
+    bags = stored(shingle_bags(docs, shared), "shingle_bags")
+    roots = connected(stored(verified_links(bags, shared.select("id", "leader").distinct(), similarity), "verified_links"))
     for nearest in (True, False):
         pairs = stored(links_between_classes(signed, shared, roots, similarity, nearest), "pairs_between_classes")
         if pairs.isEmpty():
             break
-        links = stored(verified_links(docs, pairs, similarity), "verified_links")
+        links = stored(verified_links(bags, pairs, similarity), "verified_links")
         roots = connected(roots.withColumnRenamed("root", "leader").unionByName(links))
     return roots
 
