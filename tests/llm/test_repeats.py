@@ -45,6 +45,17 @@ def test_repeated_passages(docs, per_bucket, monkeypatch):
     assert by_row(got) == by_row(want)
 
 
+def test_passages_held_twice_by_a_later_document(spark, monkeypatch):
+    """Forty passages, once in the first document and twice in the second, compared in several buckets."""
+    monkeypatch.setattr(windows.repeated_windows, "__defaults__", (2,))
+    held = [" ".join(f"p{i}w{k}" for k in range(20)) for i in range(40)]
+    first = " ".join(f"a{i} {p}" for i, p in enumerate(held))
+    second = " ".join(f"b{i} {p} c{i} {p} d{i}" for i, p in enumerate(held))
+    docs = spark.createDataFrame([(1, first), (2, second)], "doc_id bigint, text string")
+    got = {r.doc_id: r.kept for r in passages.remove_repeated_passages(docs, 20).collect()}
+    assert got == {1: first, 2: " ".join(f"b{i} c{i} d{i}" for i in range(40))}
+
+
 def test_empty_tables(empty):
     assert substrings.remove_repeated_bytes(empty).count() == 0
     assert passages.remove_repeated_passages(empty).count() == 0

@@ -155,8 +155,9 @@ def _compare(pdf: pd.DataFrame, rule: WindowRule) -> pd.DataFrame:
     new[1:-1] = (np.diff(at) != 1) | (run[at[1:]] != run[at[:-1]])
     new = np.flatnonzero(new)
     out = rows(at[new[:-1]], at[new[1:] - 1], copies=0).assign(window=pd.Series(dtype="Int64"))
-    # one window speaks for its group elsewhere: its first, which no other in this bucket comes before
-    lead = order[heads]
+    # one window speaks for its group elsewhere; where only later documents count, all of the bucket's first
+    # document do, since another bucket may hold an earlier one
+    lead = np.flatnonzero(rank == lowest[group]) if rule.later else order[heads]
     lead = lead[dealt[lead]]
     single = rows(lead, lead, copies=total[group[lead]] if not rule.later else 1, window=window[lead].view(np.int64))
     return pd.concat([out, single.astype({"window": "Int64"})])
