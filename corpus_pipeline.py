@@ -1,8 +1,8 @@
 """Turn raw documents into packed training sequences: quality rules, deduplication, privacy, packing.
 
 Each stage takes (spark, docs, data_dir) and returns a table that is written as Parquet and read again as the next
-stage's docs. All but the last keep the columns of documents. Stages number the rows of docs, which are files, so
-missing or repeated ids do no harm.
+stage's docs. All but the last keep the columns of documents. Stages number the rows of docs, so missing or repeated
+ids do no harm. The numbers are written with the rows: another scan could split the files, and so number them, otherwise.
 """
 
 from __future__ import annotations
@@ -24,24 +24,25 @@ ROW = "_row_number"
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    return docs.withColumn(ROW, F.monotonically_increasing_id())
+    return stored(docs.withColumn(ROW, F.monotonically_increasing_id()), "numbered")
 
 
-def _only(docs: DataFrame, good: DataFrame) -> DataFrame:
-    """The numbered rows of ``docs`` whose number is a doc_id of ``good``."""
+def _only(rows: DataFrame, good: DataFrame) -> DataFrame:
+    """The numbered ``rows`` whose number is a doc_id of ``good``."""
     good = good.select(F.col("doc_id").alias(ROW))
-    return _numbered(docs).join(good.hint("shuffle_hash"), ROW, "left_semi").drop(ROW)
+    return rows.join(good.hint("shuffle_hash"), ROW, "left_semi").drop(ROW)
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents that pass the quality rules."""
-    rows = _numbered(docs).withColumn("doc_id", F.col(ROW))
-    return _only(docs, judge_quality(rows, vocabulary_path("piece_bpe_32k.model")).where("kept"))
+    rows = _numbered(docs)
+    return _only(rows, judge_quality(rows.withColumn("doc_id", F.col(ROW)), vocabulary_path("piece_bpe_32k.model")).where("kept"))
 
 
 def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group of near copies."""
-    return _only(docs, near_duplicates(_numbered(docs).withColumn("doc_id", F.col(ROW))).where("stays"))
+    rows = _numbered(docs)
+    return _only(rows, near_duplicates(rows.withColumn("doc_id", F.col(ROW))).where("stays"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
