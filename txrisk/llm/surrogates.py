@@ -18,14 +18,37 @@ _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
 TITLES = {"f": (r"Mrs|Ms|Sra|Mme", "Miss|Madam|Frau|Madame|Señora|Госпожа"),
           "m": (r"Mr|Sr", "Herr|Monsieur|Señor|Господин")}
 _TITLE = "|".join(rf"(?:{short})\.?|(?:{full})" for short, full in TITLES.values())
+#: Country codes by how many digits follow them. After any other, a number has up to 15 digits in all.
+COUNTRY_CODES = {8: "45|47|65|852", 9: "27|31|32|33|34|41|48|61|64|66|84|212|351|353|380|420|966|971|972",
+                 10: "1|7|20|39|44|52|57|63|90|91|92|98", 11: "55|86"}
+_NEXT = r"\)?[ ./-]?\(?\d"
+_ABROAD = "|".join(rf"(?:{codes})(?: ?\(0\))?(?:{_NEXT}){{{n}}}(?!\d)" for n, codes in COUNTRY_CODES.items())
+_PHONES = (
+    r"(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}",
+    rf"(?:(?<!\w)\+|(?<!\d[.,])00)(?:{_ABROAD}|[1-9](?:{_NEXT}){{6,14}})",
+    r"(?:\d{1,3}[ .-])?\d{3} \d{3}[ .-]\d{4}",
+    # with the zero of national calls: in pairs, in two or three groups, in one
+    r"(?<!\d[.,])0(?:\d(?:[ .-]\d\d){4}|\d[ -]\d{4}[ -]\d{4}|\d{2,4}[ /-]\d{3,4}[ -]?\d{3,4}|[1-9]\d{8,9})",
+)
+#: How the keys of common services begin; surrogates keep it.
+KEY_STARTS = (r"(?:AKIA|ASIA|AIza|gh[opsur]_|github_pat_|glpat-|[prs]k[_-](?:live_|test_|proj-)?|whsec_|xox[a-z]-|hf_|npm_"
+              r"|pypi-|SG\.|ya29\.|eyJ)")
+_KEY = "[0-9A-Za-z+/_-]"
+_SECRETS = (
+    r"(?<![0-9A-Za-z])(?=[a-fA-F]{0,128}\d)(?=\d{0,128}[a-fA-F])[0-9a-fA-F]{32,128}+(?![0-9A-Za-z])",
+    rf"(?<![0-9A-Za-z_]){KEY_STARTS}(?=[\w.-]{{0,99}}\d)[\w-]{{16,}}+(?:\.[\w-]{{6,}}+)*+",
+    # base64 without a known start: both cases, and digits between letters; longer strings are
+    # files, and those with more than one slash that start with one are paths
+    rf"(?<![\w+/.%-])(?!/[\w-]+/)(?={_KEY}{{32}})(?={_KEY}*?[A-Za-z]\d+[A-Za-z])(?={_KEY}*?[a-z])(?={_KEY}*?[A-Z]){_KEY}{{32,256}}+(?!{_KEY})={{0,2}}",
+)
 #: What to look for, in order of preference. Each pattern starts at the edge of a word, so a text is read once.
 PATTERNS = {
     "email": r"(?<![\w.%+-])[\w.%+-]{1,64}+@(?:[A-Za-z0-9-]{1,63}\.){1,8}[A-Za-z]{2,24}(?![A-Za-z0-9])",
     "ip": rf"(?<![\d.])(?:{_OCTET}\.){{3}}{_OCTET}(?!\d|\.\d)",
     "ssn": r"(?<![\d-])\d{3}-\d{2}-\d{4}(?![\d-])",
-    "phone": r"(?<![\d+])(?:\+?\d{1,3}[ .-]?)?(?:\(\d{2,4}\) ?|\d{3}[.-])\d{3,4}[ .-]\d{3,4}(?!\d)",
-    "card": r"(?<!\d)(?:\d{13,19}|\d{4}(?:[ -]\d{4}){3})(?!\d)",
-    "secret": r"(?<![0-9A-Za-z])(?=[a-fA-F]{0,64}\d)(?=\d{0,64}[a-fA-F])[0-9a-fA-F]{32,64}+(?![0-9A-Za-z])",
+    "card": r"(?<![\d+])(?:(?!00)\d{13,15}|\d{16,19}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})(?!\d)",
+    "phone": rf"(?<![\d+])(?:{'|'.join(_PHONES)})(?!\d)",
+    "secret": "|".join(_SECRETS),
     "name": rf"(?<![\p{{L}}])(?:{_TITLE}) \p{{Lu}}\p{{Ll}}{{1,30}}+(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{0,2}}",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
@@ -48,7 +71,11 @@ def _kind(surface: Column) -> Column:
 def _elements(surface: Column, kind: Column) -> Column:
     """What identifies an entity: a name's words, else one string."""
     digits = F.regexp_replace(surface, r"\D", "")
-    whole = (F.when(kind == "phone", F.expr("right(regexp_replace(surface, '[^0-9]', ''), 10)"))
+    # a phone is known by its national number, without the country's code and the zero before it
+    called = F.regexp_replace(F.regexp_replace(F.regexp_replace(surface, r"\(0\)", ""), r"\D", ""), "^0+", "")
+    codes = "|".join(rf"(?:{c})(?=\d{{{n}}}$)" for n, c in COUNTRY_CODES.items())
+    national = F.regexp_replace(called, f"^(?:{codes})", "")
+    whole = (F.when(kind == "phone", F.when(national != called, national).otherwise(F.right(called, F.lit(10))))
              .when(kind.isin(*_DIGITS), digits).otherwise(F.lower(surface)))
     words = F.split(F.lower(F.regexp_replace(surface, rf"^(?:{_TITLE}) ", "")), " ")
     return F.when(kind == "name", words).otherwise(F.array(whole))
@@ -65,13 +92,14 @@ def _draw(secret: str) -> Column:
     # top-level domains, the ends of names (which tell gender) and the letters of hex strings keep their kind
     fixed = F.when(F.col("kind") == "email", F.length(F.substring_index("element", ".", -1))).when(
         F.col("kind") == "name", 1).otherwise(0)
+    start = F.when(F.col("kind") == "secret", F.length(F.regexp_extract("element", f"^(?i:{KEY_STARTS})", 0))).otherwise(0)
 
     def letter(c: Column, i: Column) -> Column:
         drawn = c
         for letters in KINDS:
             drawn = F.when(F.lit(letters).contains(c), F.lit(letters).substr(number(i) % len(letters) + 1, F.lit(1))).otherwise(drawn)
         hexed = F.when(c.rlike("[a-f]"), F.lit("abcdef").substr(number(i) % 6 + 1, F.lit(1))).otherwise(drawn)
-        return F.when(i >= F.length("element") - fixed, c).when(F.col("kind") == "secret", hexed).otherwise(drawn)
+        return F.when((i < start) | (i >= F.length("element") - fixed), c).when(F.col("kind") == "secret", hexed).otherwise(drawn)
 
     address = F.concat_ws(".", *((number(F.lit(i)) % 254 + 1).cast("string") for i in range(4)))
     return F.when(F.col("kind") == "ip", address).otherwise(
