@@ -55,9 +55,10 @@ ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Every entity has a digit, an at sign or a title; most texts have none and need no closer look.
 HINT = rf"[0-9@]|(?:{_TITLE}) "
 
-#: Characters are drawn from the string that holds them.
+#: Characters are drawn from the string that holds them, letters in none of them from the third.
 KINDS = ["0123456789", "aeiou", "bcdfghjklmnpqrstvwxyz", "àáâäèéêìíòóôöùúü",
-         "аеиоуыэюя", "бвгджзклмнпрстфхцчш"]
+         "аеиоуыэюя", "бвгджзклмнпрстфхцчш", "ёіїєґщйъьђјљњћџў", "αεηιουω", "άέήίόύώ", "βγδζθκλμνξπρστφχψ",
+         "ãåæõøąęěőůűā", "çñśźżćńłčšžřďťňğşțđþ"]
 _DIGITS = ("ssn", "phone", "card")
 
 
@@ -83,6 +84,9 @@ def _elements(surface: Column, kind: Column) -> Column:
 
 def _draw(secret: str) -> Column:
     """A surrogate for ``element`` of type ``kind`` at its ``attempt``: each character drawn from its kind by a keyed hash."""
+    # forms with little room, such as short names, soon clash: after a few attempts their surrogates grow
+    first = F.when(F.col("kind") == "name", F.substring("element", 1, 1)).when(F.col("kind").isin(*_DIGITS), "0").otherwise("a")
+    form = F.concat(F.repeat(first, F.greatest(F.col("attempt") - 3, F.lit(0)) * 2), "element")
     seed = F.concat_ws("|", F.lit(secret), "kind", "element", F.col("attempt").cast("string"))
     noise = F.concat(F.sha2(seed, 512), F.sha2(F.concat(seed, F.lit("+")), 512))  # 128 bytes as hex digits
 
@@ -95,15 +99,15 @@ def _draw(secret: str) -> Column:
     start = F.when(F.col("kind") == "secret", F.length(F.regexp_extract("element", f"^(?i:{KEY_STARTS})", 0))).otherwise(0)
 
     def letter(c: Column, i: Column) -> Column:
-        drawn = c
+        drawn = F.when(c.rlike(r"\p{L}"), F.lit(KINDS[2]).substr(number(i) % len(KINDS[2]) + 1, F.lit(1))).otherwise(c)
         for letters in KINDS:
             drawn = F.when(F.lit(letters).contains(c), F.lit(letters).substr(number(i) % len(letters) + 1, F.lit(1))).otherwise(drawn)
         hexed = F.when(c.rlike("[a-f]"), F.lit("abcdef").substr(number(i) % 6 + 1, F.lit(1))).otherwise(drawn)
-        return F.when((i < start) | (i >= F.length("element") - fixed), c).when(F.col("kind") == "secret", hexed).otherwise(drawn)
+        return F.when((i < start) | (i >= F.length(form) - fixed), c).when(F.col("kind") == "secret", hexed).otherwise(drawn)
 
     address = F.concat_ws(".", *((number(F.lit(i)) % 254 + 1).cast("string") for i in range(4)))
     return F.when(F.col("kind") == "ip", address).otherwise(
-        F.array_join(F.transform(F.split("element", ""), letter), ""))
+        F.array_join(F.transform(F.split(form, ""), letter), ""))
 
 
 def draw_surrogates(elements: DataFrame, secret: str) -> DataFrame:
@@ -112,10 +116,9 @@ def draw_surrogates(elements: DataFrame, secret: str) -> DataFrame:
     while True:
         first = drawn.groupBy("kind", "surrogate").agg(F.min(F.struct("attempt", "element")).alias("first"))
         real = drawn.select("kind", F.col("element").alias("surrogate"), F.lit(True).alias("real"))
+        clash = F.col("clash")
         checked = drawn.join(first, ["kind", "surrogate"]).join(real, ["kind", "surrogate"], "left").withColumn(
             "clash", (F.col("first.element") != F.col("element")) | F.col("real").isNotNull())
-        # strings without room for another, such as single letters, may stay after many attempts
-        clash = F.col("clash") & (F.col("attempt") < 50)
         if checked.where(clash).isEmpty():
             return drawn.select("kind", "element", "surrogate")
         drawn = stored(checked.withColumn("attempt", F.col("attempt") + clash.cast("int")).select(
@@ -126,11 +129,14 @@ def _render() -> Column:
     """Write the surrogates in the form of the entity's surface: its punctuation, spacing and capitals."""
     code = F.element_at("surrogates", 1)
     characters = F.split("surface", "")
+    held = F.when(F.col("kind").isin(*_DIGITS), F.length(F.regexp_replace("surface", r"\D", ""))).otherwise(F.length("surface"))
+    more = F.greatest(F.length(code) - held, F.lit(0))  # characters that the surface has no place for
     after = lambda i: F.length(F.regexp_replace(F.col("surface").substr(i + 2, F.length("surface")), r"\D", ""))
     digits = F.array_join(F.transform(characters, lambda c, i: F.when(
         c.rlike(r"\d") & (after(i) < F.length(code)), code.substr(F.length(code) - after(i), F.lit(1))).otherwise(c)), "")
     cased = F.array_join(F.transform(characters, lambda c, i: F.when(
-        c != F.lower(c), F.upper(code.substr(i + 1, F.lit(1)))).otherwise(code.substr(i + 1, F.lit(1)))), "")
+        c != F.lower(c), F.upper(code.substr(i + more + 1, F.lit(1)))).otherwise(code.substr(i + more + 1, F.lit(1)))), "")
+    digits, cased = (F.concat(code.substr(F.lit(1), more), x) for x in (digits, cased))
     name = F.concat(F.regexp_extract("surface", rf"^(?:{_TITLE}) ", 0), F.initcap(F.array_join("surrogates", " ")))
     return (F.when(F.col("kind") == "ip", code).when(F.col("kind").isin(*_DIGITS), digits)
             .when(F.col("kind") == "name", name).otherwise(cased))
