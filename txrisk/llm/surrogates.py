@@ -2,7 +2,8 @@
 
 An entity is reduced to what identifies it (a phone's digits, an address in lower case), and every character of
 that is drawn anew from its own kind: digits, vowels and consonants of its script. One entity so has one
-surrogate in all documents and spellings. Surrogates that two entities share, or that are someone's real data, are
+surrogate in all documents and spellings. Names are found by a title; their words are then replaced wherever the
+document has them with a capital. Initials are left out. Surrogates that two entities share, or that are someone's real data, are
 drawn again until there are none.
 """
 
@@ -14,10 +15,15 @@ from pyspark.sql import functions as F
 from txrisk.llm.frames import read_documents, stored
 
 _OCTET = r"(?:25[0-5]|2[0-4]\d|1?\d?\d)"
-#: Titles and the gender they tell; those in the second list of each are written out, without a dot.
-TITLES = {"f": (r"Mrs|Ms|Sra|Mme", "Miss|Madam|Frau|Madame|Señora|Госпожа"),
-          "m": (r"Mr|Sr", "Herr|Monsieur|Señor|Господин")}
+#: Titles by the gender they tell, the last ones none; those in the second list of each are written out, without a dot.
+TITLES = {"f": (r"Mrs|Ms|Sra|Mme|Mlle", "Miss|Madam|Frau|Madame|Señora|Госпожа"),
+          "m": (r"Mr|Sr", "Herr|Monsieur|Señor|Sir|Господин"),
+          "": (r"Dr|Dra|Prof|Mx|Rev|Capt|Sgt|Lt", "Doctor|Professor|Reverend")}
 _TITLE = "|".join(rf"(?:{short})\.?|(?:{full})" for short, full in TITLES.values())
+_TITLES = rf"(?:(?:{_TITLE}) )+"
+_INITIAL = r"\p{Lu}\. ?"
+_WORD = r"\p{Lu}(?:['’]\p{Lu})?[\p{L}\p{M}]{1,30}+"
+_WORDS = rf"{_WORD}(?:-{_WORD})*+"
 #: Country codes by how many digits follow them. After any other, a number has up to 15 digits in all.
 COUNTRY_CODES = {8: "45|47|65|852", 9: "27|31|32|33|34|41|48|61|64|66|84|212|351|353|380|420|966|971|972",
                  10: "1|7|20|39|44|52|57|63|90|91|92|98", 11: "55|86"}
@@ -49,7 +55,7 @@ PATTERNS = {
     "card": r"(?<![\d+])(?:(?!00)\d{13,15}|\d{16,19}|\d{4}(?:[ -]\d{4}){3}|3\d{3}[ -]\d{6}[ -]\d{5})(?!\d)",
     "phone": rf"(?<![\d+])(?:{'|'.join(_PHONES)})(?!\d)",
     "secret": "|".join(_SECRETS),
-    "name": rf"(?<![\p{{L}}])(?:{_TITLE}) \p{{Lu}}\p{{Ll}}{{1,30}}+(?: \p{{Lu}}\p{{Ll}}{{1,30}}+){{0,2}}",
+    "name": rf"(?<![\p{{L}}]){_TITLES}(?:{_INITIAL}){{0,3}}{_WORDS}(?: (?:{_INITIAL})?{_WORDS}){{0,2}}",
 }
 ENTITY = "|".join(f"(?:{p})" for p in PATTERNS.values())
 #: Every entity has a digit, an at sign or a title; most texts have none and need no closer look.
@@ -69,6 +75,20 @@ def _kind(surface: Column) -> Column:
     return found
 
 
+def _person(surface: Column) -> Column:
+    """A name without titles and initials."""
+    return F.regexp_replace(F.regexp_replace(surface, f"^{_TITLES}", ""), _INITIAL, "")
+
+
+def _mentions(found: Column) -> Column:
+    """A pattern for the words of all names in ``found`` where they stand without a title; empty if there are none."""
+    names = F.filter(found, lambda f: f.rlike(f"^{_TITLES}"))
+    words = F.flatten(F.transform(names, lambda f: F.split(_person(f), "[ -]")))
+    words = F.array_distinct(F.concat(words, F.transform(words, F.upper), F.transform(words, F.initcap)))
+    either = F.regexp_replace(F.array_join(words, "|"), "['’]", "['’]")
+    return F.when(F.size(words) > 0, F.concat(F.lit(r"|(?<![\p{L}\p{M}])(?:"), either, F.lit(r")(?![\p{L}\p{M}])"))).otherwise("")
+
+
 def _elements(surface: Column, kind: Column) -> Column:
     """What identifies an entity: a name's words, else one string."""
     digits = F.regexp_replace(surface, r"\D", "")
@@ -78,7 +98,7 @@ def _elements(surface: Column, kind: Column) -> Column:
     national = F.regexp_replace(called, f"^(?:{codes})", "")
     whole = (F.when(kind == "phone", F.when(national != called, national).otherwise(F.right(called, F.lit(10))))
              .when(kind.isin(*_DIGITS), digits).otherwise(F.lower(surface)))
-    words = F.split(F.lower(F.regexp_replace(surface, rf"^(?:{_TITLE}) ", "")), " ")
+    words = F.split(F.lower(F.regexp_replace(_person(surface), "’", "'")), "[ -]")
     return F.when(kind == "name", words).otherwise(F.array(whole))
 
 
@@ -137,7 +157,17 @@ def _render() -> Column:
     cased = F.array_join(F.transform(characters, lambda c, i: F.when(
         c != F.lower(c), F.upper(code.substr(i + more + 1, F.lit(1)))).otherwise(code.substr(i + more + 1, F.lit(1)))), "")
     digits, cased = (F.concat(code.substr(F.lit(1), more), x) for x in (digits, cased))
-    name = F.concat(F.regexp_extract("surface", rf"^(?:{_TITLE}) ", 0), F.initcap(F.array_join("surrogates", " ")))
+
+    def fit(word: Column, new: Column) -> Column:
+        """``new`` with the capitals of ``word``, which may be shorter."""
+        like = lambda i: word.substr(F.greatest(i - F.length(new) + F.length(word), F.lit(1)) + 1, F.lit(1))
+        return F.array_join(F.transform(F.split(new, ""), lambda c, i: F.when(
+            (i == 0) | (like(i) != F.lower(like(i))), F.upper(c)).otherwise(c)), "")
+
+    person = _person(F.col("surface"))
+    words = F.zip_with(F.split(person, "[ -]"), "surrogates", fit)
+    name = F.concat(F.regexp_extract("surface", f"^{_TITLES}", 0), F.array_join(F.zip_with(
+        F.split(person, "[^ -]+", -1), words, lambda space, word: F.concat(space, F.coalesce(word, F.lit("")))), ""))
     return (F.when(F.col("kind") == "ip", code).when(F.col("kind").isin(*_DIGITS), digits)
             .when(F.col("kind") == "name", name).otherwise(cased))
 
@@ -152,7 +182,10 @@ def replace_personal_data(docs: DataFrame, secret: str = "change-me") -> DataFra
     columns = docs.columns
     marked = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
     hits = stored(docs.where(marked).select(F.struct(*columns).alias("row"), F.monotonically_increasing_id().alias("at"))
-                  .withColumn("found", F.regexp_extract_all("row.text", F.lit(ENTITY), F.lit(0))), "entities")
+                  .withColumn("found", F.regexp_extract_all("row.text", F.lit(ENTITY), F.lit(0)))
+                  .withColumn("mentions", _mentions(F.col("found")))
+                  .withColumn("found", F.when(F.col("mentions") == "", F.col("found")).otherwise(
+                      F.regexp_extract_all("row.text", F.concat(F.lit(ENTITY), "mentions"), F.lit(0)))), "entities")
     places = hits.select("at", F.explode(F.array_distinct("found")).alias("surface"))
     surfaces = places.select("surface").distinct().withColumn("kind", _kind(F.col("surface")))
     parts = stored(surfaces.select("surface", "kind", F.posexplode(
@@ -163,7 +196,8 @@ def replace_personal_data(docs: DataFrame, secret: str = "change-me") -> DataFra
     written = stored(written.select("surface", _render().alias("written")), "written")
     by_row = places.join(written, "surface").groupBy("at").agg(
         F.map_from_entries(F.collect_list(F.struct("surface", "written"))).alias("new"))
-    between = F.split("row.text", ENTITY, -1)
+    between = F.when(F.col("mentions") == "", F.split("row.text", ENTITY, -1)).otherwise(
+        F.split("row.text", F.concat(F.lit(ENTITY), "mentions"), -1))
     text = F.array_join(F.zip_with(between, "found", lambda b, f: F.concat(b, F.coalesce(F.col("new")[f], F.lit("")))), "")
     changed = hits.join(by_row, "at").select("row", text.alias("new_text"), F.size("found").alias("n_entities")).select(
         *(F.col("new_text").alias(c) if c == "text" else F.length("new_text").cast("bigint").alias(c) if c == "n_chars"
