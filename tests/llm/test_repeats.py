@@ -101,3 +101,32 @@ def test_signatures_estimate_overlap_of_bags():
 def test_chains_become_one_class(spark):
     links = spark.createDataFrame([(i + 1, i) for i in range(40)] + [(101, 100)], "id bigint, leader bigint")
     assert {r.id: r.root for r in near_copies.connected(links).collect()} == {i: 0 for i in range(1, 41)} | {101: 100}
+
+
+def test_long_words_are_told_apart():
+    """Two words of 1,024 letters that swap two letters by the parity of each place's bits."""
+    import numpy as np
+
+    from txrisk.llm.arrays import word_hashes
+
+    ones = np.bitwise_count(np.arange(1024)) % 2
+    words = np.concatenate((ones + 97, [32], 98 - ones)).astype(np.uint8)
+    one, other = word_hashes(words, np.array([0, 1025]))
+    assert one != other
+
+
+def test_cut_repeated_words(spark):
+    """A passage of 55 words, shared by three documents: the first keeps it, and all keep their line breaks."""
+    passage = " ".join(f"p{i}" for i in range(30)) + "\n" + " ".join(f"p{i}" for i in range(30, 55))
+    rows = [(7, f"late \tñ {passage}\nfin\n", 1), (2, f"first {passage} end", 2), (None, f"x\n{passage}  y", 3), (3, "a  b\n", 4), (4, None, 5),
+            (7, f"late \tñ {passage}\nfin\n", 1)]
+    got = [tuple(r) for r in substrings.cut_repeated_words(spark.createDataFrame(rows, "doc_id bigint, text string, rank int")).collect()]
+    want = [(7, "late \tñ \nfin\n", 1), rows[1], (None, "x\ny", 3), rows[3], rows[4], (7, "late \tñ \nfin\n", 1)]
+    assert by_row(got) == by_row(want)
+
+
+def test_equal_rows_bring_their_stretches_once(spark):
+    text = " ".join(f"w{i * i}" for i in range(300))
+    docs = windows.keyed(spark.createDataFrame([(1, text)] * 30 + [(0, text)], "doc_id bigint, text string"))
+    found = substrings.with_windows(docs, windows.repeated_windows(docs, substrings.byte_rule(200))).select("rank", "first").collect()
+    assert len(found) == 31 and len({len(r.first) for r in found}) == 1

@@ -10,9 +10,8 @@ SPACES = (0x09, 0x0A, 0x0B, 0x0C, 0x0D, 0x20)
 _IS_SPACE = np.zeros(256, dtype=bool)
 _IS_SPACE[list(SPACES)] = True
 
-#: One random odd-free 64-bit value per byte; the white space between words counts for nothing.
+#: One random 64-bit value per byte.
 BYTE_VALUES = np.random.default_rng(20240229).integers(1, 2**63, 256, dtype=np.uint64)
-_WORD_VALUES = np.where(_IS_SPACE, np.uint64(0), BYTE_VALUES)
 
 _ODD = np.random.default_rng(97).integers(1, 2**62, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SHIFT = np.uint64(31)
@@ -53,8 +52,9 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, step: int = 1 << 17) -> np
         end = starts[i + step] if i + step < len(starts) else len(data)
         part, at = data[at[0]:end], at - at[0]
         place = np.arange(len(part)) - np.repeat(at, np.diff(np.append(at, len(part))))
-        powers = np.multiply.accumulate(np.full(int(place.max()) + 1, _ODD[62]))
-        out[i:i + step] = np.add.reduceat(_WORD_VALUES[part] * powers[place], at)
+        values = mix(BYTE_VALUES[part] + place.astype(np.uint64) * _ODD[62])
+        values[_IS_SPACE[part]] = 0  # what stands between words counts for nothing
+        out[i:i + step] = np.add.reduceat(values, at)
     return mix(out)
 
 

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from txrisk.llm.frames import map_batches, read_documents, row_count_partitions, stored
+from txrisk.llm.frames import hashed_sample, map_batches, read_documents, row_count_partitions, stored
 from txrisk.llm.near_copies import connected
 
 _LOWER = bytes.maketrans(bytes(range(65, 91)), bytes(range(97, 123)))
@@ -118,11 +118,12 @@ def link_close(own: np.ndarray, visitors: np.ndarray, mask: np.uint64, distance:
 def close_links(distinct: DataFrame, distance: int = 3, sample: int = 100_000, per_shard: int = 8_192) -> DataFrame:
     """(id, leader): links between distinct fingerprints ``id`` that connect all pairs within ``distance`` bits.
 
-    The trees that deal them out are fitted on at most ``sample`` of them, and have a leaf for about
+    The trees that deal them out are fitted on about ``sample`` of them, and have a leaf for about
     ``per_shard``, 4,096 leaves at most. A fingerprint visits all later leaves that its ``distance`` reaches into.
     """
-    some = distinct.orderBy(F.xxhash64("id"), "id").limit(sample).toPandas()["id"].to_numpy(np.int64).view(np.uint64)
-    shards = min(4096, row_count_partitions(distinct.count(), per_shard))
+    count = distinct.count()
+    some = hashed_sample(distinct.select("id"), "id", count, sample).toPandas()["id"].to_numpy(np.int64).view(np.uint64)
+    shards = min(4096, row_count_partitions(count, per_shard))
     trees = [VantageTree(some, mask, max(1, len(some) // shards)) for mask in HALVES]
 
     def deal(batch: pa.RecordBatch) -> Iterator[dict]:

@@ -6,6 +6,8 @@ from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from txrisk.session import output_path, ship_package
 
@@ -25,7 +27,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict]], schema: str) -> DataFrame:
+def map_batches(df: DataFrame, work: Callable[[pa.RecordBatch], Iterator[dict]], schema: str | StructType) -> DataFrame:
     """Run ``work`` on each Arrow batch of ``df``; it yields tables as dicts of columns."""
     ship_package(df.sparkSession)
     empty = df.sparkSession.createDataFrame([], schema)
@@ -52,6 +54,12 @@ def _array(values: object, kind: pa.DataType) -> pa.Array:
     return pa.array(values, type=kind)
 
 
+def hashed_sample(rows: DataFrame, key: str, count: int, most: int) -> DataFrame:
+    """About ``most`` of ``count`` rows, all if there are fewer: those whose ``key`` hashes low, the same ones each time."""
+    space = 1 << 40
+    return rows if count <= most else rows.where(F.pmod(F.xxhash64(F.col(key), F.lit(40)), F.lit(space)) < most * space // count)
+
+
 def row_count_partitions(rows: int, per_partition: int) -> int:
     """Partitions for ``rows`` rows at about ``per_partition`` rows each."""
     return max(1, -(-rows // per_partition))

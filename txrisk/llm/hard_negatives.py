@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from txrisk.llm.frames import map_batches, row_count_partitions, stored
+from txrisk.llm.frames import hashed_sample, map_batches, row_count_partitions, stored
 
 _REQUEST = """anchor_id bigint, anchor_label bigint, anchor array<int>, positive_ids array<bigint>, positive_scores array<bigint>,
     lowest array<bigint>, highest array<bigint>"""
@@ -118,8 +118,8 @@ class SiblingTree:
 
 def plant(vectors: DataFrame, sample: int, per_leaf: int) -> tuple[SiblingTree, pd.DataFrame]:
     """The tree for ``vectors``, with ranges over all of them, and the sampled rows that its split points come from."""
-    some = vectors.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()
     count, longest = vectors.agg(F.count("*"), F.max("norm")).first()
+    some = hashed_sample(vectors, "vec_id", count, sample).toPandas()
     rows = np.stack(some["vector"]).astype(np.float64) if count else np.empty((0, 1))
     tree = SiblingTree(rows, float(longest or 0) ** 0.5, min(4096, row_count_partitions(count, per_leaf)))
 
@@ -214,8 +214,8 @@ def mine_hard_negatives(rows: DataFrame, anchors: Column, positives: int = 5, ne
 
     Rows with a null vec_id, label, vector or component, or one that is not finite, take no part; nor do vectors over 2^25 long
     once scaled, whose scores a double can't hold exactly. Of several rows of one vec_id, the smallest counts. An
-    empty table gives an empty result. Further columns are ignored. The tree's split points come from ``sample`` rows at
-    most; all rows are filed, about ``per_leaf`` to a leaf, and nothing is missed.
+    empty table gives an empty result. Further columns are ignored. The tree's split points come from about ``sample``
+    rows; all rows are filed, about ``per_leaf`` to a leaf, and nothing is missed.
     """
     good = rows.where("""vec_id IS NOT NULL AND label IS NOT NULL AND embedding IS NOT NULL AND size(embedding) > 0
         AND forall(embedding, x -> x IS NOT NULL AND NOT isnan(x) AND abs(x) < double('infinity'))""")

@@ -109,12 +109,12 @@ def shared_bands(signed: DataFrame) -> DataFrame:
     return bands.join(leaders, "band").where("id > leader")
 
 
-def links_between_classes(signed: DataFrame, shared: DataFrame, roots: DataFrame, similarity: float, nearest: bool,
+def links_between_classes(signed: DataFrame, shared: DataFrame, roots: DataFrame, bags: DataFrame, similarity: float,
                           per_cell: int = 2_000) -> DataFrame:
-    """(id, leader): pairs that share a band, lie in different classes and have signatures as alike as links have.
+    """(id, leader): links that connect all near copies that share a band but lie in different classes so far.
 
-    ``roots`` names the classes so far. With ``nearest``, each document outside its band's first class gets only its
-    most similar partner of each cell. A band's documents meet in cells of at most about ``per_cell`` by ``per_cell``.
+    ``roots`` names these classes. A band's documents meet in cells of at most about ``per_cell`` by ``per_cell``, first as
+    signatures alone. Only documents with a partner whose signature leaves a link open meet again with their shingles.
     """
     named = (shared.join(roots, "id", "left").join(roots.toDF("leader", "lead_root"), "leader", "left")
              .select("band", "id", F.coalesce("root", "id").alias("root"), F.coalesce("lead_root", "leader").alias("lead_root"))
@@ -131,27 +131,51 @@ def links_between_classes(signed: DataFrame, shared: DataFrame, roots: DataFrame
     columns = ["band", "id", "root", "marks", F.col("r").cast("int"), F.col("c").cast("int")]
     table = asked.select(*columns, F.lit(True).alias("asks")).unionByName(others.select(*columns, F.lit(False).alias("asks")))
     total = split.agg(F.sum(F.col("rows") * F.col("columns"))).first()[0] or 0
-    buckets = row_count_partitions(total, 20)
+    bucket = F.pmod(F.xxhash64("band", "r", "c"), F.lit(row_count_partitions(total, 20))).alias("bucket")
     least = int(REGISTERS * similarity - DEVIATIONS * np.sqrt(REGISTERS * similarity * (1 - similarity)))
-
-    def meet(pdf: pd.DataFrame) -> pd.DataFrame:
-        found = [np.empty((0, 2), dtype=np.int64)]
-        for _, cell in pdf.groupby(["band", "r", "c"], sort=False):
-            asks = cell["asks"].to_numpy()
-            marks = np.frombuffer(b"".join(cell["marks"]), dtype=np.uint8).reshape(len(cell), REGISTERS)
-            ids, root = cell["id"].to_numpy(), cell["root"].to_numpy()
-            near, near_ids, near_root = marks[~asks], ids[~asks], root[~asks]
-            for one in np.flatnonzero(asks) if len(near) else ():
-                agree = np.where(near_root == root[one], 0, np.count_nonzero(near == marks[one], axis=1))
-                partners = np.flatnonzero(agree >= least)
-                if nearest and len(partners):
-                    partners = [agree.argmax()]
-                found.append(np.stack((np.full(len(partners), ids[one]), near_ids[partners]), axis=1))
-        pairs = np.unique(np.sort(np.concatenate(found), axis=1), axis=0)
-        return pd.DataFrame({"id": pairs[:, 1], "leader": pairs[:, 0]})
-
-    bucket = F.pmod(F.xxhash64("band", "r", "c"), F.lit(buckets)).alias("bucket")
-    return table.select("*", bucket).groupBy("bucket").applyInPandas(meet, "id bigint, leader bigint").distinct()
+    cell = "band bigint, id bigint, root bigint, marks binary, r int, c int, asks boolean"
+    left_open = stored(table.select("*", bucket).groupBy("bucket").applyInPandas(lambda pdf: _still_open(pdf, least), cell), "open_documents")
+    return (left_open.join(bags, "id").select("*", bucket).groupBy("bucket")
+            .applyInPandas(lambda pdf: _join_classes(pdf, least, similarity), "id bigint, leader bigint"))
+
+
+def _marks(cell: pd.DataFrame) -> np.ndarray:
+    return np.frombuffer(b"".join(cell["marks"]), dtype=np.uint8).reshape(len(cell), REGISTERS)
+
+
+def _still_open(pdf: pd.DataFrame, least: int) -> pd.DataFrame:
+    """The documents of each cell that have a partner in another class with ``least`` equal marks."""
+    found = [pdf.iloc[:0]]
+    for _, cell in pdf.groupby(["band", "r", "c"], sort=False):
+        asks, marks, root = cell["asks"].to_numpy(), _marks(cell), cell["root"].to_numpy()
+        near, alive = np.flatnonzero(~asks), np.zeros(len(cell), dtype=bool)
+        for one in np.flatnonzero(asks):
+            partners = near[(root[near] != root[one]) & (np.count_nonzero(marks[near] == marks[one], axis=1) >= least)]
+            alive[partners] = True
+            alive[one] = len(partners) > 0
+        found.append(cell[alive])
+    return pd.concat(found).drop(columns="bucket")
+
+
+def _join_classes(pdf: pd.DataFrame, least: int, similarity: float) -> pd.DataFrame:
+    """Verified links of each cell, each between two classes that no earlier link of the cell has joined."""
+    found = []
+    for _, cell in pdf.groupby(["band", "r", "c"], sort=False):
+        asks, marks, root, ids = cell["asks"].to_numpy(), _marks(cell), cell["root"].to_numpy().copy(), cell["id"].to_numpy()
+        items = [np.sort(np.frombuffer(i, dtype="<u4")) for i in cell["items"]]
+        sizes, near = np.array([len(i) for i in items]), np.flatnonzero(~asks)
+        for one in np.flatnonzero(asks):
+            partners = near[(root[near] != root[one]) & (np.count_nonzero(marks[near] == marks[one], axis=1) >= least)]
+            for other in partners:
+                smaller, larger = sorted((sizes[one], sizes[other]))
+                if root[other] == root[one] or smaller < similarity * larger:
+                    continue
+                place = np.searchsorted(items[one], items[other])
+                both = np.count_nonzero(items[one][np.minimum(place, sizes[one] - 1)] == items[other])
+                if both >= similarity * (sizes[one] + sizes[other] - both):
+                    found.append((max(ids[one], ids[other]), min(ids[one], ids[other])))
+                    root[root == root[other]] = root[one]
+    return pd.DataFrame(sorted(set(found)), columns=["id", "leader"], dtype=np.int64)
 
 
 def shingle_bags(docs: DataFrame, shared: DataFrame) -> DataFrame:
@@ -236,20 +260,15 @@ def connected(links: DataFrame) -> DataFrame:
 def linked_classes(docs: DataFrame, similarity: float) -> DataFrame:
     """(id, root) of every document with a near copy.
 
-    Bands' leaders join most copies. Then each document left apart is tried with its most similar partner, and last
-    with all that remain, so that no pair of a band that could join two classes is left out.
+    Bands' leaders join most copies. Then those of a band that are left apart are tried with one another, so that no
+    pair of a band that could join two classes is left out.
     """
     signed = stored(sign_documents(docs), "signatures")
     shared = stored(shared_bands(signed), "shared_bands")
     bags = stored(shingle_bags(docs, shared), "shingle_bags")
     roots = connected(stored(verified_links(bags, shared.select("id", "leader").distinct(), similarity), "verified_links"))
-    for nearest in (True, False):
-        pairs = stored(links_between_classes(signed, shared, roots, similarity, nearest), "pairs_between_classes")
-        if pairs.isEmpty():
-            break
-        links = stored(verified_links(bags, pairs, similarity), "verified_links")
-        roots = connected(roots.withColumnRenamed("root", "leader").unionByName(links))
-    return roots
+    links = stored(links_between_classes(signed, shared, roots, bags, similarity), "links_between_classes")
+    return connected(roots.withColumnRenamed("root", "leader").unionByName(links))
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:

@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk.llm.frames import map_batches, stored
+from txrisk.llm.frames import hashed_sample, map_batches, stored
 from txrisk.session import ship_package
 
 
@@ -118,15 +118,17 @@ def _closest(queries: np.ndarray, own: np.ndarray, vectors: np.ndarray, ids: np.
     """The ``k`` rows of largest inner product for each query, ties to smaller ids, without the query's own row."""
     order = np.argsort(ids, kind="stable")
     vectors, ids, found = vectors[order], ids[order], []
+    slack = 1e-13 * np.linalg.norm(vectors, axis=1).max()
     for i in range(0, len(queries), 256):
-        scores = np.round(queries[i:i + 256] @ vectors.T, 13)  # equal vectors tie, whatever the order of the sums
+        scores = queries[i:i + 256] @ vectors.T
         scores[own[i:i + 256, None] == ids] = -np.inf
         least = -np.partition(-scores, min(k, len(ids)) - 1, axis=1)[:, min(k, len(ids)) - 1]
         for row, (score, low) in enumerate(zip(scores, least, strict=True), i):
-            at = np.flatnonzero((score >= low) & (score > -np.inf))
-            at = at[np.argsort(-score[at], kind="stable")[:k]]
-            found.append(pd.DataFrame({"query_id": own[row], "vec_id": ids[at],
-                                       "score": (queries[row] * vectors[at]).sum(axis=1)}))
+            # the shortlist is summed again, in one order for all, so that equal vectors tie
+            at = np.flatnonzero((score >= low - slack * np.linalg.norm(queries[row])) & (score > -np.inf))
+            exact = (queries[row] * vectors[at]).sum(axis=1)
+            best = np.argsort(-exact, kind="stable")[:k]
+            found.append(pd.DataFrame({"query_id": own[row], "vec_id": ids[at[best]], "score": exact[best]}))
     return pd.concat(found)
 
 
@@ -134,16 +136,17 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, sample: int = 10_0
             per_cell: int = 20_000) -> DataFrame:
     """The ``k`` nearest rows found for each query by inner product: query_id, rank, vec_id and score.
 
-    Both tables have vec_id and embedding; vectors that can't be compared take no part. The router is fitted on at
-    most ``sample`` rows, and all rows are filed: about ``per_part`` to a part, in 8 to 256 parts. Tasks
+    Both tables have vec_id and embedding; vectors that can't be compared take no part. The router is fitted on
+    about ``sample`` rows, and all rows are filed: about ``per_part`` to a part, in 8 to 256 parts. Tasks
     compare at most about ``per_cell`` rows with as many queries, so a part of any size is split. Fewer than ``k``
     rows are all returned; an empty table gives an empty result. Ties go to the smaller vec_id.
     """
     ship_package(rows.sparkSession)
     rows = stored(usable(rows).select("vec_id", "embedding"), "vectors")
     queries = usable(queries).select("vec_id", "embedding")
-    some = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(sample).toPandas()["embedding"]
-    parts = min(256, max(8, rows.count() // per_part))
+    count = rows.count()
+    some = hashed_sample(rows, "vec_id", count, sample).toPandas()["embedding"]
+    parts = min(256, max(8, count // per_part))
     router = fit_router(np.stack(some).astype(np.float64), parts) if len(some) > 1 else Router(np.zeros((1, 1)), 1)
 
     def file(count: int):
@@ -178,7 +181,7 @@ def nearest(rows: DataFrame, queries: DataFrame, k: int = 20, sample: int = 10_0
     found = cells(filed, "row_blocks", "query_blocks").groupBy(*keys).cogroup(
         cells(routed, "query_blocks", "row_blocks").groupBy(*keys)).applyInPandas(
         search, "query_id bigint, vec_id bigint, score double")
-    best = Window.partitionBy("query_id").orderBy(F.round("score", 13).desc(), "vec_id")
+    best = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return (found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 

@@ -24,8 +24,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int, end_id: int = 2) -
     """Each document's ids, ``end_id`` last, in pieces of at most ``size``; of a longer one, only the first is shorter."""
 
     def work(batch: pa.RecordBatch):
-        texts, ids = batch.column("text").to_pylist(), batch.column("doc_id").to_numpy(zero_copy_only=False)
-        nulls = batch.column("doc_id").is_null().to_numpy(zero_copy_only=False)
+        texts, ids = batch.column("text").to_pylist(), batch.column("doc_id")
         for first, held in blocks(texts):
             tokens, bounds = chunk_encoder(vocabulary).encode([t or "" for t in texts[first:first + len(held)]])
             tokens = np.insert(tokens, bounds[1:], end_id).astype("<u4")
@@ -37,12 +36,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, size: int, end_id: int = 2) -
             start = np.where(piece == 0, 0, head + (piece - 1) * size)
             length = np.where(piece == 0, head, size)
             at = (np.cumsum(sizes) - sizes)[row] + start
-            yield {"doc_id": pa.array(np.nan_to_num(ids[first:first + len(held)]).astype(np.int64)[row],
-                                      mask=nulls[first:first + len(held)][row]),
+            yield {"doc_id": ids.take(pa.array(first + row)),
                    "piece": piece, "start": start, "length": length,
                    "ids_crc32": [zlib.crc32(tokens[a:a + n]) for a, n in zip(at, length, strict=True)]}
 
-    return map_batches(docs.select("doc_id", "text"), work,
+    return map_batches(docs.select(F.col("doc_id").cast("bigint"), "text"), work,
                        "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint")
 
 

@@ -9,6 +9,8 @@ drawn again until there are none.
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -172,14 +174,18 @@ def _render() -> Column:
             .when(F.col("kind") == "name", name).otherwise(cased))
 
 
-def replace_personal_data(docs: DataFrame, secret: str = "change-me") -> DataFrame:
+def replace_personal_data(docs: DataFrame, secret: str) -> DataFrame:
     """``docs`` with the personal data in ``text`` replaced, and ``n_entities``, how many places that were.
 
-    ``secret`` keys the surrogates: the same one gives the same surrogates over the same entities. All other columns and
-    all rows stay as they are; null and empty texts hold no entities. n_chars, if there, is counted anew where a text changes.
+    ``secret`` keys the surrogates: the same one gives the same surrogates over the same entities. Who knows it can tell
+    whether a guessed name or number is behind a surrogate, so it should be long, random and kept. All other columns and
+    all rows stay as they are, an n_entities among them, which leaves out the count; null and empty texts hold no entities.
+    n_chars, if there, is counted anew where a text changes.
     """
-    docs = docs.drop("n_entities")
+    if not secret:
+        raise ValueError("surrogates need a secret")
     columns = docs.columns
+    counts = [] if "n_entities" in columns else ["n_entities"]
     marked = F.coalesce(F.col("text").rlike(HINT) & F.col("text").rlike(ENTITY), F.lit(False))
     hits = stored(docs.where(marked).select(F.struct(*columns).alias("row"), F.monotonically_increasing_id().alias("at"))
                   .withColumn("found", F.regexp_extract_all("row.text", F.lit(ENTITY), F.lit(0)))
@@ -199,12 +205,12 @@ def replace_personal_data(docs: DataFrame, secret: str = "change-me") -> DataFra
     between = F.when(F.col("mentions") == "", F.split("row.text", ENTITY, -1)).otherwise(
         F.split("row.text", F.concat(F.lit(ENTITY), "mentions"), -1))
     text = F.array_join(F.zip_with(between, "found", lambda b, f: F.concat(b, F.coalesce(F.col("new")[f], F.lit("")))), "")
-    changed = hits.join(by_row, "at").select("row", text.alias("new_text"), F.size("found").alias("n_entities")).select(
+    changed = hits.join(by_row, "at").select("row", text.alias("new_text"), "found").select(
         *(F.col("new_text").alias(c) if c == "text" else F.length("new_text").cast("bigint").alias(c) if c == "n_chars"
-          else F.col(f"row.`{c}`") for c in columns), "n_entities")
-    return docs.where(~marked).withColumn("n_entities", F.lit(0)).unionByName(changed)
+          else F.col(f"row.`{c}`") for c in columns), *(F.size("found").alias(c) for c in counts))
+    return docs.where(~marked).withColumns({c: F.lit(0) for c in counts}).unionByName(changed)
 
 
-def protect_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All documents with surrogates in place of personal data."""
-    return replace_personal_data(read_documents(spark, data_dir))
+def protect_documents(spark: SparkSession, data_dir: str, secret: str | None = None) -> DataFrame:
+    """All documents with surrogates in place of personal data, keyed anew in each run unless a ``secret`` is given."""
+    return replace_personal_data(read_documents(spark, data_dir), secret or token_hex(32))

@@ -42,10 +42,10 @@ class WindowRule:
     match: Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
 
 
-def keyed(docs: DataFrame) -> DataFrame:
-    """doc_id and text with ``rank`` (doc_id, missing ones last) and ``key``, which tells texts of one id apart."""
+def keyed(docs: DataFrame, *more: str) -> DataFrame:
+    """doc_id, text and ``more`` with ``rank`` (doc_id, missing ones last) and ``key``, which tells texts of one id apart."""
     return docs.select("doc_id", "text", F.coalesce("doc_id", F.lit(LAST)).alias("rank"),
-                       F.xxhash64("doc_id", "text").alias("key"))
+                       F.xxhash64("doc_id", "text").alias("key"), *more)
 
 
 def find_runs(docs: DataFrame, rule: WindowRule) -> DataFrame:
@@ -95,8 +95,8 @@ def repeated_windows(docs: DataFrame, rule: WindowRule, per_bucket: int = 10_000
                             "rank = least.rank AND key = least.key AND first = least.first")
     hits = [settled, copied]
 
-    wanted = open_runs.groupBy("key", "rank").agg(
-        F.sort_array(F.collect_list(F.struct("first", "last", "gram", "content", "copies", "parts"))).alias("runs"))
+    wanted = open_runs.groupBy("key", "rank").agg(  # a set, since repeated rows bring the same runs
+        F.sort_array(F.collect_set(F.struct("first", "last", "gram", "content", "copies", "parts"))).alias("runs"))
 
     def cut(batch: pa.RecordBatch) -> Iterator[dict]:
         for text, key, rank, found in zip(*(batch.column(c).to_pylist() for c in ("text", "key", "rank", "runs")),
@@ -116,8 +116,8 @@ def repeated_windows(docs: DataFrame, rule: WindowRule, per_bucket: int = 10_000
     hits.append(compared.where("window IS NULL"))
 
     pending = compared.where("window IS NOT NULL")
-    found = pending.groupBy("window").agg(F.sum("copies").alias("total"), F.min("rank").alias("lowest"))
-    hits.append(pending.join(found, "window").where(
+    found = pending.groupBy("gram", "window").agg(F.sum("copies").alias("total"), F.min("rank").alias("lowest"))
+    hits.append(pending.join(found, ["gram", "window"]).where(
         "rank > lowest" if rule.later else "copies = 1 AND total > 1"))
     out = hits[0].select("key", "rank", "first", "last")
     for more in hits[1:]:
@@ -125,7 +125,7 @@ def repeated_windows(docs: DataFrame, rule: WindowRule, per_bucket: int = 10_000
     return out
 
 
-_COMPARED = "key bigint, rank bigint, first int, last int, window bigint, copies bigint"
+_COMPARED = "key bigint, rank bigint, first int, last int, gram bigint, window bigint, copies bigint"
 
 
 def _compare(pdf: pd.DataFrame, rule: WindowRule) -> pd.DataFrame:
@@ -148,7 +148,8 @@ def _compare(pdf: pd.DataFrame, rule: WindowRule) -> pd.DataFrame:
     def rows(begin: np.ndarray, end: np.ndarray, **more: object) -> pd.DataFrame:
         first = pdf["first"].to_numpy()
         return pd.DataFrame({"key": pdf["key"].to_numpy()[run[begin]], "rank": rank[begin],
-                             "first": first[run[begin]] + inner[begin], "last": first[run[end]] + inner[end]} | more)
+                             "first": first[run[begin]] + inner[begin], "last": first[run[end]] + inner[end],
+                             "gram": pdf["gram"].to_numpy()[run[begin]]} | more)
 
     at = np.flatnonzero(hit)
     new = np.ones(len(at) + 1, dtype=bool)
@@ -160,4 +161,4 @@ def _compare(pdf: pd.DataFrame, rule: WindowRule) -> pd.DataFrame:
     lead = np.flatnonzero(rank == lowest[group]) if rule.later else order[heads]
     lead = lead[dealt[lead]]
     single = rows(lead, lead, copies=total[group[lead]] if not rule.later else 1, window=window[lead].view(np.int64))
-    return pd.concat([out, single.astype({"window": "Int64"})])
+    return pd.concat([out, single.astype({"window": "Int64"})])[["key", "rank", "first", "last", "gram", "window", "copies"]]
