@@ -1,12 +1,14 @@
 """Turn raw documents into packed training sequences: quality rules, deduplication, privacy, packing.
 
 Each stage takes (spark, docs, data_dir) and returns a table that is written as Parquet and read again as the next
-stage's docs. All but the last keep the columns of documents. Stages number the rows of docs, so missing or repeated
+stage's docs. All but the last keep the columns of documents. Stages that choose rows number those of docs, so missing or repeated
 ids do no harm. The numbers are written with the rows: another scan could split the files, and so number them, otherwise.
 """
 
 from __future__ import annotations
 
+from secrets import token_hex
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,7 +17,7 @@ from txrisk.llm.frames import read_documents, stored
 from txrisk.llm.near_copies import near_duplicates
 from txrisk.llm.packing import pack_corpus
 from txrisk.llm.quality import judge_quality
-from txrisk.llm.substrings import remove_repeated_bytes
+from txrisk.llm.substrings import cut_repeated_words
 from txrisk.llm.surrogates import replace_personal_data
 
 
@@ -46,21 +48,14 @@ def keep_one_copy(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFr
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents without strings of 400 bytes that occur more than once; those with nothing left go.
-
-    Where a string ends inside a character, the rest of that character goes too.
-    """
-    rows = _numbered(docs)
-    kept = remove_repeated_bytes(rows.withColumn("doc_id", F.col(ROW))).where("n_removed = 0 OR n_removed < n_bytes")
-    text = F.col("kept").cast("string")
-    text = F.when(F.col("n_removed") > 0, F.regexp_replace(F.make_valid_utf8(text), "�", "")).otherwise(text)
-    return (rows.drop("text").join(kept.select(F.col("doc_id").alias(ROW), text.alias("text")), ROW)
+    """Documents without passages of 50 words that an earlier one has too; those with no words left go."""
+    return (cut_repeated_words(docs).where(F.col("text").rlike(r"[^\x20\x09-\x0D]"))
             .withColumn("n_chars", F.length("text").cast("bigint")).select(*docs.columns))
 
 
 def hide_personal_data(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents with surrogates in place of personal data."""
-    return replace_personal_data(docs).drop("n_entities")
+    """Documents with surrogates in place of personal data, keyed anew in each run."""
+    return replace_personal_data(docs, token_hex(32)).select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
