@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from txrisk.functions.columns import round_half_even
-from txrisk.operators import calendar, graph, metrics, ranking, split
+from txrisk.functions.columns import SECOND_US, epoch_us, from_epoch_us, round_half_even
+from txrisk.operators import blocked, calendar, graph, metrics, ranking, split
 from txrisk.sources import tables
 
 
@@ -231,3 +231,26 @@ SELECT column_name, null_count, round_even(100.0 * null_count / rows, 2) AS null
                  count(*) - count(fraud_type)]) AS null_count,
          count(*) AS rows
   FROM payments)"""
+
+
+def burst_senders(spark: SparkSession, data_dir: str, gap_s: int = 120) -> DataFrame:
+    """Runs of a sender's payments that each come less than ``gap_s`` seconds after the one before, two at least."""
+    d = _payments(spark, data_dir).select("transaction_id", "sender_cif", "amount_vnd", epoch_us("timestamp").alias("_us"))
+    d = blocked.previous(d, ["sender_cif"], "_us", "transaction_id", out="_last")
+    starts = F.col("_last").isNull() | (F.col("_us") - F.col("_last") >= gap_s * SECOND_US)
+    d = blocked.running(d.withColumn("_start", F.when(starts, F.col("_us"))), ["sender_cif"], ["_us", "transaction_id"],
+                        [blocked.Running("_run", "max", F.col("_start"))])
+    runs = d.groupBy("sender_cif", "_run").agg(F.max("_us").alias("_end"), F.count("*").alias("payments"), F.sum("amount_vnd").alias("amount_vnd"))
+    return runs.where("payments > 1").select("sender_cif", from_epoch_us("_run").alias("run_start"), from_epoch_us("_end").alias("run_end"),
+                                             "payments", "amount_vnd")
+
+
+BURST_SENDERS_SQL = """
+WITH p AS (SELECT DISTINCT transaction_id, sender_cif, "timestamp", amount_vnd FROM payments),
+g AS (SELECT *, "timestamp" - lag("timestamp") OVER s < INTERVAL 120 SECOND AS goes_on FROM p
+      WINDOW s AS (PARTITION BY sender_cif ORDER BY "timestamp", transaction_id)),
+r AS (SELECT *, sum(CASE WHEN goes_on THEN 0 ELSE 1 END) OVER s AS run FROM g
+      WINDOW s AS (PARTITION BY sender_cif ORDER BY "timestamp", transaction_id ROWS UNBOUNDED PRECEDING))
+SELECT sender_cif, min("timestamp") AS run_start, max("timestamp") AS run_end, count(*) AS payments, sum(amount_vnd) AS amount_vnd
+FROM r GROUP BY sender_cif, run HAVING count(*) > 1
+"""

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from txrisk import schemas
 from txrisk.functions.columns import round_half_even
-from txrisk.operators import explain, metrics, standin
+from txrisk.operators import explain, metrics, ranking, standin
 from txrisk.sources import tables
 
 # Typologies reported by the detection breakdown.
@@ -25,8 +25,9 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
 def _threshold(scored: DataFrame) -> DataFrame:
     """One row: the 95th percentile (linear) of legitimate errors with their mean and std."""
     legit = scored.where(F.col("is_fraud") == 0)
-    return legit.agg(F.percentile("e", 0.95).alias("threshold"), F.avg("e").alias("mean_error"),
-                     F.stddev_pop("e").alias("std_error"), F.count(F.lit(1)).alias("legit_rows"))
+    cut = ranking.exact_percentiles(legit.select("e", F.lit(1).alias("all")), ["all"], "e", {"threshold": 0.95})
+    stats = legit.agg(F.avg("e").alias("mean_error"), F.stddev_pop("e").alias("std_error"), F.count(F.lit(1)).alias("legit_rows"))
+    return metrics.attach_scalar(stats, cut.select("threshold")).select("threshold", "mean_error", "std_error", "legit_rows")
 
 
 def anomaly_threshold(spark: SparkSession, data_dir: str) -> DataFrame:

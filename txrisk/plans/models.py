@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from txrisk import schemas
 from txrisk.functions.columns import hash_unit, round_half_even
 from txrisk.operators import autoencoder, encode, metrics, prepare, ranking, split
+from txrisk.plans.evaluation import REPORTED_TYPOLOGIES
 from txrisk.plans.features import stored_feature_rows
+from txrisk.plans.online import online_feature_rows
 from txrisk.session import output_path
-from txrisk.sources import tables
+from txrisk.sources import store, tables
 
 # Boosted trees: rounds, depth, learning rate, row and feature sampling.
 BOOSTED_PARAMS = {"maxIter": 300, "maxDepth": 6, "stepSize": 0.1, "subsamplingRate": 0.8,
@@ -137,6 +139,11 @@ def bundle(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> str
     return path
 
 
+def load_manifest(spark: SparkSession, path: str) -> dict:
+    """The description of a saved bundle, without its models."""
+    return json.loads(spark.read.parquet(f"{path}/manifest").first()["manifest"])
+
+
 def load_bundle(spark: SparkSession, path: str) -> dict:
     """Models, scaler, codes, weights and threshold of a saved bundle."""
     row = spark.read.parquet(f"{path}/manifest").collect()[0]
@@ -207,8 +214,9 @@ def _scored_test(spark: SparkSession, data_dir: str, b: dict) -> DataFrame:
 
 def evaluate_models_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Precision, recall, F1, PR-AUC and cut of each model and the blend on the test split,
-    with the champion; the full report with per-typology recall is written as JSON."""
-    b = load_bundle(spark, bundle(spark, data_dir))
+    with the champion; the full report with every typology's quality is saved with the bundle."""
+    path = bundle(spark, data_dir)
+    b = load_bundle(spark, path)
     th = b["manifest"]["anomaly"]["threshold"]
     s = _scored_test(spark, data_dir, b).withColumn(
         "ens", metrics.blend_batch(F.col("p"), F.col("e"), F.lit(th))).cache()
@@ -231,17 +239,57 @@ def evaluate_models_report(spark: SparkSession, data_dir: str) -> DataFrame:
     report = (j.withColumn("champion", F.row_number().over(w) == 1).orderBy("o")
               .select("model", "precision", "recall", "f1", "pr_auc", "cut", "test_rows",
                       "test_fraud_rate", "champion"))
-    typ = long.where(F.col("fraud_type").isin("fake_shipper", "quishing", "biometric_evasion")).groupBy(
-        "model", "fraud_type").agg(F.count(F.lit(1)).alias("count"), F.count_if("pred").alias("detected"))
     out = output_path(spark, "evaluate_models_report")
-    tables.write_table(report, f"{out}/models", fmt="json")
-    tables.write_table(typ.withColumn("recall", round_half_even(F.col("detected") / F.col("count"), 4)),
-                       f"{out}/typologies", fmt="json")
-    result = spark.read.schema(report.schema).json(f"{out}/models")
+    tables.write_table(report, out, fmt="json")
+    result = spark.read.schema(report.schema).json(out)
+    store.publish({"models": result, "typologies": typology_quality(long)}, f"{path}/reports",
+                  {"ensemble_threshold": cut, "test_fraud": s.where("is_fraud = 1").count()})
     s.unpersist()
     return result
 
 
+def typology_quality(scored: DataFrame) -> DataFrame:
+    """Count, detected, recall and PR-AUC per model and reported typology, all other rows being negatives.
+
+    ``scored`` has a row per model and payment, with fraud_type, score and pred. Typologies without rows are left out.
+    """
+    per = scored.select("model", "score", "pred", F.inline(F.array(*(
+        F.struct(F.lit(i).alias("place"), F.lit(t).alias("typology"), F.coalesce(F.col("fraud_type") == t, F.lit(False)).cast("int").alias("hit"))
+        for i, t in enumerate(REPORTED_TYPOLOGIES)))))
+    counts = per.groupBy("model", "place", "typology").agg(F.sum("hit").alias("count"), F.count_if(F.col("pred") & (F.col("hit") == 1)).alias("detected"))
+    return (counts.where("count > 0").join(metrics.pr_auc(per, "hit", "score", ["model", "typology"]), ["model", "typology"])
+            .select("model", "place", F.col("typology").alias("fraud_type"), "count", "detected",
+                    round_half_even(F.col("detected") / F.col("count"), 4).alias("recall"), round_half_even("pr_auc", 4).alias("pr_auc")))
+
+
+def read_model_card(spark: SparkSession, path: str) -> DataFrame:
+    """One row that describes the models of a saved bundle, from its manifest and its latest report."""
+    manifest = load_manifest(spark, path)
+    report, about = store.latest(spark, f"{path}/reports")
+    typologies = spark.read.parquet(f"{report}/typologies").groupBy("model").agg(
+        F.sort_array(F.collect_list(F.struct("place", "fraud_type", "count", "detected", "recall", "pr_auc"))).alias("t")).select(
+        "model", F.transform("t", lambda t: t.dropFields("place")).alias("typologies"))
+    order = F.array_position(F.array(*(F.lit(m) for m in ("boosted", "forest", "autoencoder", "ensemble"))), F.col("model"))
+    none = F.array().cast(typologies.schema["typologies"].dataType)
+    models = spark.read.parquet(f"{report}/models").join(typologies, "model", "left").withColumn("typologies", F.coalesce("typologies", none))
+    card = models.agg(  # four rows
+        F.max(F.when(F.col("champion"), F.col("model"))).alias("champion"), F.max("test_rows").alias("test_rows"),
+        F.sort_array(F.collect_list(F.struct(order.alias("place"), "model", "precision", "recall", "f1", "pr_auc", "typologies"))).alias("m"))
+    fraud = F.lit(about["test_fraud"]).cast("long")
+    return card.select(
+        "champion", F.lit(len(manifest["feature_order"])).alias("feature_count"), F.array(*map(F.lit, manifest["feature_order"])).alias("feature_names"),
+        F.transform("m", lambda m: m.dropFields("place")).alias("models"), F.lit(manifest["anomaly"]["threshold"]).alias("anomaly_threshold"),
+        F.lit(about["ensemble_threshold"]).alias("ensemble_threshold"),
+        F.struct(F.lit(0.8).alias("boosted"), F.lit(0.2).alias("autoencoder")).alias("ensemble_weights"),
+        "test_rows", fraud.alias("test_fraud"), round_half_even(fraud / F.col("test_rows"), 4).alias("test_fraud_rate"))
+
+
+def model_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Evaluate the models of a data folder, then describe them from what was saved."""
+    evaluate_models_report(spark, data_dir)
+    return read_model_card(spark, bundle(spark, data_dir))
+
+
 def _shap_tables(spark: SparkSession, path: str):
     from txrisk.operators import treeshap
     trees, weights = treeshap.read_gbt(spark, f"{path}/boosted")
@@ -301,6 +349,21 @@ def score_payments_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(target)
 
 
+def score_payments_batch_online(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every payment as the live service would have on its arrival, with the models of :func:`score_payments_batch`.
+
+    Features are those known at that moment, and the anomaly term has its online form. The scored table is written and read back.
+    """
+    path = bundle(spark, data_dir, cutoff=SCORING_CUTOFF)
+    target = output_path(spark, "score_payments_batch_online")
+    rows = online_feature_rows(spark, data_dir)
+    tables.write_table(rows, f"{target}/features")
+    rows = spark.read.parquet(f"{target}/features")
+    scored = score_features(spark, load_bundle(spark, path), path, rows, online=True)
+    tables.write_table(rows.select("transaction_id", "is_fraud").join(scored, "transaction_id"), f"{target}/scores")
+    return spark.read.parquet(f"{target}/scores")
+
+
 # Epochs reported by the training-length sweep.
 SWEEP_EPOCHS = [1] + list(range(10, 201, 10))
 
@@ -314,8 +377,7 @@ def epoch_sweep(spark: SparkSession, data_dir: str, epochs: int = 200) -> DataFr
     legit = prepare.standardize(train.where(F.col("is_fraud") == 0), means, stds)
     test = prepare.standardize(d.where(F.col("split") == "test"), means, stds)
     snaps = {e: p for e, p in res.snapshots.items() if e in SWEEP_EPOCHS}
-    th = (autoencoder.score_snapshots(legit, snaps).groupBy("epoch")
-          .agg(F.percentile("error", ANOMALY_PERCENTILE).alias("threshold")))
+    th = ranking.exact_percentiles(autoencoder.score_snapshots(legit, snaps), ["epoch"], "error", {"threshold": ANOMALY_PERCENTILE})
     err = autoencoder.score_snapshots(test, snaps, keep=["transaction_id", "is_fraud"]).join(
         F.broadcast(th), "epoch")
     f1 = metrics.binary_metrics(err, "is_fraud", F.col("error") > F.col("threshold"), ["epoch", "threshold"],
