@@ -75,3 +75,15 @@ def test_jitter_only_synthetic_continuous(spark):
     noise = x[syn][:, free]
     assert abs(noise.mean()) < 0.001 and abs(noise.std() - 0.01) < 0.0005
     _ = F
+
+
+def test_neighbours_of_large_sums(spark):
+    """Points around 1e12 that lie a few units apart."""
+    draw = np.random.default_rng(3)
+    points = 1e12 + np.round(draw.normal(size=(120, 4)) * 50)
+    rows = [(f"p{i:03}", [float(x) for x in p]) for i, p in enumerate(points)]
+    got = {r.id: r.neighbours for r in smote.nearest_neighbours(spark.createDataFrame(rows, "id string, features array<double>"), k=5, block=40).collect()}
+    apart = ((points[:, None] - points) ** 2).sum(axis=2)
+    np.fill_diagonal(apart, np.inf)
+    for i, near in enumerate(apart):
+        assert [near[int(n[1:])] for n in got[f"p{i:03}"]] == sorted(near)[:5]

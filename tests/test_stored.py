@@ -78,3 +78,12 @@ def test_drift_by_day(spark, small_dir):
         now, every = values[day == r.day].to_numpy(), np.concatenate((base, values[day == r.day]))
         gap = max(abs((base <= v).mean() - (now <= v).mean()) for v in every)
         assert r.ks_statistic == pytest.approx(gap)
+
+
+def test_changed_payments_are_read_again(spark, small_dir, tmp_path):
+    rows = tables.read_table(spark, small_dir, "payments")
+    counts = []
+    for limit in (20, 30):
+        rows.dropDuplicates(["transaction_id"]).limit(limit).write.mode("overwrite").parquet(f"{tmp_path}/payments.parquet")
+        counts.append(features.deduplicated_payments(spark, str(tmp_path)).count())
+    assert counts == [20, 30]

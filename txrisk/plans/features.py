@@ -19,8 +19,13 @@ def _payments(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.payments(spark, data_dir)
 
 
-_STORED: dict[tuple[str, str], str] = {}
-_DEDUPED: dict[tuple[str, str], str] = {}
+_STORED: dict[tuple, str] = {}
+_DEDUPED: dict[tuple, str] = {}
+
+
+def data_version(spark: SparkSession, data_dir: str) -> tuple:
+    """Tells apart applications, data folders, and states of the payments in them, for tables that later jobs use again."""
+    return spark.sparkContext.applicationId, data_dir, tables.table_state(spark, data_dir, "payments")
 
 
 def deduplicated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +35,7 @@ def deduplicated_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     deduplicating shuffle runs once instead of once per branch.
     """
     from txrisk.session import output_path
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = data_version(spark, data_dir)
     if key not in _DEDUPED:
         path = output_path(spark, "payments_once")
         tables.write_table(_payments(spark, data_dir), path)
@@ -50,7 +55,7 @@ def stored_feature_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     stored table, which keeps their plans small and their lineage short.
     """
     from txrisk.session import output_path
-    key = (spark.sparkContext.applicationId, data_dir)
+    key = data_version(spark, data_dir)
     if key not in _STORED:
         path = output_path(spark, "feature_table")
         tables.write_table(feature_rows(spark, data_dir), path, columns=schemas.FEATURE_TABLE_COLUMNS)
@@ -69,7 +74,7 @@ def batch_feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
     out = output_path(spark, "batch_feature_table")
     rows = feature_rows(spark, data_dir)
     tables.write_table(rows, f"{out}/features", columns=schemas.FEATURE_TABLE_COLUMNS)
-    _STORED.setdefault((spark.sparkContext.applicationId, data_dir), f"{out}/features")
+    _STORED.setdefault(data_version(spark, data_dir), f"{out}/features")
     stored = spark.read.parquet(f"{out}/features")
     nulls = stored.agg(*[F.count_if(F.col(c).isNull()).alias(c) for c in stored.columns])
     tables.write_table(nulls, f"{out}/null_counts", fmt="json")

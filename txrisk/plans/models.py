@@ -21,7 +21,7 @@ from txrisk import schemas
 from txrisk.functions.columns import hash_unit, round_half_even
 from txrisk.operators import autoencoder, encode, metrics, prepare, ranking, split
 from txrisk.plans.evaluation import REPORTED_TYPOLOGIES
-from txrisk.plans.features import stored_feature_rows
+from txrisk.plans.features import data_version, stored_feature_rows
 from txrisk.plans.online import online_feature_rows
 from txrisk.session import output_path
 from txrisk.sources import store, tables
@@ -95,7 +95,7 @@ def fit_anomaly(train: DataFrame, epochs: int = 50, patience: int | None = 10,
     return means, stds, res, {k: float(stats[k]) for k in ("threshold", "mean_error", "std_error")}
 
 
-_BUNDLES: dict[tuple[str, str, str], str] = {}
+_BUNDLES: dict[tuple, str] = {}
 
 
 def bundle(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> str:
@@ -103,7 +103,7 @@ def bundle(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> str
 
     Training rows are the 'train' split, or with ``cutoff`` every payment timed before it.
     """
-    key = (spark.sparkContext.applicationId, data_dir, cutoff or "split")
+    key = (*data_version(spark, data_dir), cutoff or "split")
     if key in _BUNDLES:
         return _BUNDLES[key]
     path = output_path(spark, "bundle")

@@ -29,6 +29,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return reader.parquet(table_path(data_dir, name))
 
 
+def table_state(spark: SparkSession, data_dir: str, name: str) -> tuple[tuple[str, int, int], ...]:
+    """Name, size and time of each file of a table; another state means that the data may have changed."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(table_path(data_dir, name))
+    files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).listStatus(path)
+    return tuple(sorted((f.getPath().getName(), f.getLen(), f.getModificationTime()) for f in files))
+
+
 def read_transactions(spark: SparkSession, path: str, fmt: str = "parquet") -> DataFrame:
     """Scan a transaction table in Parquet or headered CSV with the fixed payment schema."""
     if fmt == "csv":
