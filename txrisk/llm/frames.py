@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -17,12 +18,28 @@ def read_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(f"{data_dir.rstrip('/')}/documents.parquet")
 
 
+#: The folders that :func:`stored` has made in this run, in order.
+_MADE: list[str] = []
+
+
+@contextmanager
+def only_result_stays(spark: SparkSession) -> Iterator[None]:
+    """Remove the tables that the steps inside have stored, except for the last one, their result."""
+    first = len(_MADE)
+    yield
+    for made in _MADE[first:-1]:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(made)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+    del _MADE[first:-1]
+
+
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once to the session's shared folder and read it back.
 
     Later steps start from these files, so a lost executor costs no repeated work.
     """
     path = output_path(df.sparkSession, name)
+    _MADE.append(path)
     df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
