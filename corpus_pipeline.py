@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from txrisk.llm.encoder import vocabulary_path
-from txrisk.llm.frames import read_documents, stored
+from txrisk.llm.frames import only_result_stays, read_documents, stored
 from txrisk.llm.near_copies import near_duplicates
 from txrisk.llm.packing import pack_corpus
 from txrisk.llm.quality import judge_quality
@@ -73,8 +73,9 @@ STAGES = [
 
 
 def run(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Apply all stages to the documents of a data folder."""
+    """Apply all stages to the documents of a data folder; of each stage, only the result stays stored."""
     docs = read_documents(spark, data_dir)
     for name, stage in STAGES:
-        docs = stored(stage(spark, docs, data_dir), name.replace(" ", "_"))
+        with only_result_stays(spark):
+            docs = stored(stage(spark, docs, data_dir), name.replace(" ", "_"))
     return docs
