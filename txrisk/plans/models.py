@@ -33,6 +33,7 @@ BOOSTED_PARAMS = {"maxIter": 300, "maxDepth": 6, "stepSize": 0.1, "subsamplingRa
 FOREST_PARAMS = {"numTrees": 200, "maxDepth": 15}
 ANOMALY_PERCENTILE = 0.95
 VALIDATION_SHARE = 0.1
+ROWS_PER_TASK = 250_000
 SEED = 42
 
 
@@ -84,7 +85,8 @@ def fit_anomaly(train: DataFrame, epochs: int = 50, patience: int | None = 10,
     means, stds = prepare.fit_scaler(legit)
     scaled = prepare.standardize(legit, means, stds)
     is_val = hash_unit(f"val:{SEED}", "transaction_id") < VALIDATION_SHARE
-    fit_rows = scaled.where(~is_val).repartition(8)
+    # each task holds its rows in memory, so their number follows the table
+    fit_rows = scaled.where(~is_val).repartition(max(8, -(-legit.count() // ROWS_PER_TASK)))
     val_rows = scaled.where(is_val)
     res = autoencoder.train(fit_rows, val_rows, epochs=epochs, patience=patience,
                             snapshot_epochs=snapshot_epochs)
