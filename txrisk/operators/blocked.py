@@ -190,47 +190,41 @@ def rolling_stats(df: DataFrame, key: str, us: str, value: str, windows: dict[st
                        *[v.alias(k) for k, v in result.items()])
 
 
-def rolling_distinct(df: DataFrame, key: str, us: str, value: Column, w_us: int, out: str,
-                     tiebreak: str, ties: str = "all", block_us: int = HOUR_US) -> DataFrame:
-    """Distinct non-null ``value`` among the key's rows with time in ``[t - w, t]``.
-
-    Each (key, value) pair is active from its first row of a run of rows spaced at most ``w``
-    apart until the run's last time plus ``w``. The distinct count at a row is the number of
-    active pairs, a running sum of +1 at run starts and -1 just after run ends, evaluated
-    with the skew-safe ``running``. ``ties='prior'`` counts only rows before this one in
-    (time, ``tiebreak``) order and not the row itself.
+def recent(df: DataFrame, key: str, us: str, values: dict[str, Column], w_us: int, tiebreak: str,
+           ties: str = "all", before: str = "prev_us", block_us: int = HOUR_US) -> DataFrame:
+    """(``tiebreak``, ``us``, ``before``, one count per entry of ``values``) for every row of ``df``.
+
+    ``before`` is the time of the key's previous row in (time, ``tiebreak``) order. Each count is
+    the number of distinct non-null values among the key's rows with time in ``[t - w, t]``;
+    ``ties='prior'`` counts only rows before this one in that order, and not the row itself.
+
+    All of them come from one sweep. A row enters it once for itself and once for each value. A
+    value is in use from each of its rows until ``w`` later: +1 at the row, or when the use by the
+    value's previous row ends if that is later, and -1 when its own use ends. The running sums of
+    these steps at the rows themselves are the counts.
     """
-    tb = tiebreak
-    src = df
-    vals = (src.select(F.col(key), F.col(us).alias("_u"), F.col(tb).cast("string").alias("_id"),
-                       value.alias("_val"))
-            .filter(F.col("_val").isNotNull()))
-    runs = previous(vals, [key, "_val"], "_u", "_id", out="_pu", block_us=block_us)
-    starts = runs.filter(F.col("_pu").isNull() | (F.col("_u") - F.col("_pu") > w_us))
-    # kind: 0 = end of a run, 1 = start of a run, 2 = probe (a row asking for its count).
-    start_ev = starts.select(key, F.col("_u").alias("_e"), F.lit(1).alias("_k"),
-                             F.col("_id").alias("_i"), F.lit(1).alias("_s"), F.lit(1).alias("_d"))
-    end_ev = starts.filter(F.col("_pu").isNotNull()).select(
-        key, (F.col("_pu") + w_us + 1).alias("_e"), F.lit(0).alias("_k"), F.lit("").alias("_i"),
-        F.lit(0).alias("_s"), F.lit(-1).alias("_d"))
-    last_ev = vals.groupBy(key, "_val").agg(F.max("_u").alias("_lu")).select(
-        key, (F.col("_lu") + w_us + 1).alias("_e"), F.lit(0).alias("_k"), F.lit("").alias("_i"),
-        F.lit(0).alias("_s"), F.lit(-1).alias("_d"))
-    probe_cols = [c for c in src.columns]
-    probes = src.select(
-        key, F.col(us).alias("_e"),
-        F.lit(1 if ties == "prior" else 2).alias("_k"),
-        (F.col(tb).cast("string") if ties == "prior" else F.lit("")).alias("_i"),
-        F.lit(0).alias("_s"), F.lit(0).alias("_d"),
-        F.struct(*[F.col(c) for c in probe_cols]).alias(ROW))
-    events = start_ev.unionByName(end_ev).unionByName(last_ev).withColumn(
-        ROW, F.lit(None).cast(probes.schema[ROW].dataType))
-    if ties == "all":
-        events = events.withColumn("_i", F.lit(""))
-    # Rows sharing the whole sort key are events of one sign or probes, whose order
-    # does not change any probe's count.
-    allev = events.unionByName(probes)
-    counted = running(allev, [key], ["_e", "_k", "_i", "_s"],
-                      [Running("_cnt", "sum", F.col("_d"))], block_us)
-    return counted.filter(F.col(ROW).isNotNull()).select(
-        *[F.col(f"{ROW}.{c}").alias(c) for c in probe_cols], F.col("_cnt").cast("long").alias(out))
+    kinds = F.array(F.struct(F.lit(0).alias("_kind"), F.lit("").alias("_val")),
+                    *[F.struct(F.lit(i).alias("_kind"), v.cast("string").alias("_val"))
+                      for i, v in enumerate(values.values(), 1)])
+    rows = (df.select(F.col(key), F.col(us).alias("_u"), F.col(tiebreak).alias("_id"), F.inline(kinds))
+            .where(F.col("_val").isNotNull()))
+    rows = previous(rows, [key, "_kind", "_val"], "_u", "_id", out="_pu", block_us=block_us)
+
+    def event(at: Column, rank: Column | int, tie: Column | str, last: int, step: int) -> Column:
+        """An event at ``at``; at one time, ends of use come first, then what ``rank`` says."""
+        return F.struct(at.alias("_at"), F.lit(rank).alias("_rank"), F.lit(tie).cast("string").alias("_tie"),
+                        F.lit(last).alias("_last"), F.lit(step).alias("_step"))
+
+    own = F.col("_id") if ties == "prior" else ""
+    fresh = F.col("_pu").isNull() | (F.col("_u") - F.col("_pu") > w_us)
+    asks = F.array(event(F.col("_u"), 1 if ties == "prior" else 2, own, 0, 0))
+    starts = F.when(fresh, event(F.col("_u"), 1, own, 1, 1)).otherwise(event(F.col("_pu") + w_us + 1, 0, "", 0, 1))
+    steps = F.array(starts, event(F.col("_u") + w_us + 1, 0, "", 0, -1))
+    events = rows.select(key, "_kind", "_id", "_pu", F.inline(F.when(F.col("_kind") == 0, asks).otherwise(steps)))
+    sums = [Running(name, "sum", F.when(F.col("_kind") == i, F.col("_step")).otherwise(0))
+            for i, name in enumerate(values, 1)]
+    # Events that share the whole sort key are steps between two rows, whose order changes no count.
+    swept = running(events, [key], ["_at", "_rank", "_tie", "_last"], sums, block_us)
+    return swept.where(F.col("_kind") == 0).select(
+        F.col("_id").alias(tiebreak), F.col("_at").alias(us), F.col("_pu").alias(before),
+        *[F.col(name).cast("long").alias(name) for name in values])

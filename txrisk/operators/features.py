@@ -11,19 +11,17 @@ from txrisk.operators import calendar, graph, velocity
 def batch_features(payments: DataFrame) -> DataFrame:
     """Velocity, calendar and graph features of every payment over the whole history.
 
-    Each feature group is a narrow plan over the same deduplicated payments: the velocity
-    windows shuffle by (sender, hour block), the distinct counts and the previous-payment gap
-    by (sender, hour block) too, and the graph statistics are grouped aggregates. The groups
-    are joined back on the transaction id, which spreads evenly however skewed senders are.
+    The velocity windows shuffle by (sender, hour block); the distinct counts and the gap to the
+    previous payment come from one sweep over the same blocks; the graph statistics are grouped
+    aggregates. The groups are joined back on the transaction id, which spreads evenly however
+    skewed senders are.
     """
     base = velocity.with_epoch(payments)
     ids = "transaction_id"
     vel = velocity.rolling_velocity(base.select(ids, "sender_cif", velocity.US, "amount_vnd"))
     vel = vel.drop("sender_cif", velocity.US, "amount_vnd")
-    distinct = velocity.rolling_distinct_counts(
+    recent = velocity.recent_activity(
         base.select(ids, "sender_cif", velocity.US, "receiver_cif", "device_mac_hash"))
-    gap = velocity.seconds_since_previous(base.select(ids, "sender_cif", velocity.US))
-    gap = gap.select(ids, "time_since_last_tx")
     d = calendar.calendar_parts(base)
     sin, cos = calendar.cyclical_hour("hour", 6)
     d = d.withColumns({
@@ -34,5 +32,5 @@ def batch_features(payments: DataFrame) -> DataFrame:
         "hour_cos": cos,
     })
     d = graph.graph_features(d)
-    d = d.join(vel, ids).join(distinct, ids).join(gap, ids)
+    d = d.join(vel, ids).join(recent, ids)
     return d.select(*schemas.FEATURE_TABLE_COLUMNS)

@@ -9,7 +9,7 @@ each payment counts the distinct values seen earlier in its session, plus one.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from txrisk.functions.columns import DAY_US, bank_norm
@@ -23,50 +23,43 @@ OTHER_IDLE_US = 30 * DAY_US
 GAP_LOOKBACK_S = 7 * 86_400
 
 
-def _sessions(df: DataFrame, keys: list[str], idle_us: int, id_col: str) -> DataFrame:
-    """Add ``_sess``: (time, id) of the first payment of the row's session for ``keys``."""
-    d = blocked.previous(df, keys, US, id_col, out="_pk")
-    start = F.col("_pk").isNull() | (F.col(US) - F.col("_pk") > idle_us)
-    d = d.withColumn("_st", F.when(start, F.struct(F.col(US).alias("u"), F.col(id_col).alias("i"))))
-    d = blocked.running(d, keys, [US, id_col], [blocked.Running("_sess", "max", F.col("_st"))])
-    return d.drop("_pk", "_st")
-
-
-def prior_distinct_in_session(df: DataFrame, keys: list[str], value: Column | None, idle_us: int,
-                              out: str, id_col: str = "transaction_id") -> DataFrame:
-    """(id, out): distinct non-null ``value`` among earlier rows of the key's session, plus one.
+def online_graph(df: DataFrame, id_col: str = "transaction_id") -> DataFrame:
+    """(id, sender_out_degree, receiver_in_degree, sender_bank_diversity, pair_tx_count,
+    is_repeat_pair) as they stood on arrival; ``df`` needs the epoch column.
 
-    With ``value`` None it counts earlier rows of the session instead, plus one.
+    Each counter is the number of distinct non-null values among earlier rows of its key's session,
+    plus one; pair_tx_count counts those rows themselves. The four differ only in key, value and
+    idle limit, so each payment enters once per counter and one plan computes all of them.
     """
-    cols = [F.col(id_col), F.col(US), *[F.col(k) for k in keys]]
-    if value is not None:
-        cols.append(value.alias("_val"))
-    d = _sessions(df.select(*cols), keys, idle_us, id_col)
-    part = [*keys, "_sess"]
-    me = F.struct(F.col(US).alias("u"), F.col(id_col).alias("i"))
-    if value is None:
-        flag = F.lit(1)
-    else:
-        first = (d.where(F.col("_val").isNotNull()).groupBy(*part, "_val")
-                 .agg(F.min(me).alias("_first")))
-        d = d.join(first, [*part, "_val"], "left")
-        flag = F.coalesce((me == F.col("_first")).cast("int"), F.lit(0))
-    d = blocked.running(d, part, [US, id_col], [blocked.Running("_cnt", "sum", flag, include_current=False)])
-    return d.select(id_col, (F.col("_cnt") + 1).cast("long").alias(out))
+    none = F.lit(None).cast("string")
+    sender, receiver = F.col("sender_cif"), F.col("receiver_cif")
+    counters = {
+        "sender_out_degree": (sender, F.lit(""), receiver, OUT_DEGREE_IDLE_US),
+        "receiver_in_degree": (receiver, F.lit(""), sender, OTHER_IDLE_US),
+        "sender_bank_diversity": (sender, F.lit(""), bank_norm("receiver_bank_code"), OTHER_IDLE_US),
+        "pair_tx_count": (sender, receiver, none, OTHER_IDLE_US),
+    }
+    entries = F.array(*[
+        F.struct(F.lit(i).alias("_kind"), a.alias("_a"), b.alias("_b"), value.alias("_val"), F.lit(idle).alias("_idle"))
+        for i, (a, b, value, idle) in enumerate(counters.values())])
+    keys, order = ["_kind", "_a", "_b"], [US, id_col]
+    d = df.select(id_col, US, F.inline(entries))
+    d = blocked.previous(d, keys, US, id_col, out="_pk")
+    me = F.struct(F.col(US), F.col(id_col))
+    start = F.col("_pk").isNull() | (F.col(US) - F.col("_pk") > F.col("_idle"))
+    d = blocked.running(d.withColumn("_st", F.when(start, me)), keys, order, [blocked.Running("_sess", "max", F.col("_st"))])
 
-
-def online_graph(df: DataFrame, id_col: str = "transaction_id") -> DataFrame:
-    """(id, sender_out_degree, receiver_in_degree, sender_bank_diversity, pair_tx_count,
-    is_repeat_pair) as they stood on arrival; ``df`` needs the epoch column."""
-    out_deg = prior_distinct_in_session(df, ["sender_cif"], F.col("receiver_cif"), OUT_DEGREE_IDLE_US,
-                                        "sender_out_degree", id_col)
-    in_deg = prior_distinct_in_session(df, ["receiver_cif"], F.col("sender_cif"), OTHER_IDLE_US,
-                                       "receiver_in_degree", id_col)
-    banks = prior_distinct_in_session(df, ["sender_cif"], bank_norm("receiver_bank_code"), OTHER_IDLE_US,
-                                      "sender_bank_diversity", id_col)
-    pairs = prior_distinct_in_session(df, ["sender_cif", "receiver_cif"], None, OTHER_IDLE_US,
-                                      "pair_tx_count", id_col)
-    return (out_deg.join(in_deg, id_col).join(banks, id_col).join(pairs, id_col)
+    part = [*keys, "_sess"]
+    rows_count = F.col("_kind") == list(counters).index("pair_tx_count")
+    asks = d.select(*part, *order, F.lit(0).alias("_new"), rows_count.cast("int").alias("_step"))
+    # A value counts from its first row in the session on, for the rows after that one.
+    firsts = (d.where(F.col("_val").isNotNull()).groupBy(*part, "_val").agg(F.min(me).alias("_first"))
+              .select(*part, "_first.*", F.lit(1).alias("_new"), F.lit(1).alias("_step")))
+    counted = blocked.running(asks.unionByName(firsts), part, [*order, "_new"],
+                              [blocked.Running("_cnt", "sum", F.col("_step"), include_current=False)])
+    return (counted.where(F.col("_new") == 0).groupBy(id_col)
+            .agg(*[F.max(F.when(F.col("_kind") == i, F.col("_cnt") + 1)).cast("long").alias(name)
+                   for i, name in enumerate(counters)])
             .withColumn("is_repeat_pair", (F.col("pair_tx_count") > 1).cast("int")))
 
 
@@ -102,11 +95,9 @@ def online_features(payments: DataFrame, holiday_dates: list, id_col: str = "tra
     vel = velocity.rolling_velocity(base.select(id_col, "sender_cif", US, "amount_vnd"),
                                     ties="prior", tiebreak=id_col)
     vel = vel.drop("sender_cif", US, "amount_vnd")
-    distinct = velocity.rolling_distinct_counts(
+    recent = velocity.recent_activity(
         base.select(id_col, "sender_cif", US, "receiver_cif", "device_mac_hash"), ties="prior",
-        tiebreak=id_col)
-    gap = velocity.seconds_since_previous(base.select(id_col, "sender_cif", US), tiebreak=id_col,
-                                          lookback_s=GAP_LOOKBACK_S).select(id_col, "time_since_last_tx")
+        tiebreak=id_col, lookback_s=GAP_LOOKBACK_S)
     graph = online_graph(base.select(id_col, US, "sender_cif", "receiver_cif", "receiver_bank_code"), id_col)
     d = online_calendar(base, holiday_dates).drop(US)
-    return d.join(vel, id_col).join(distinct, id_col).join(gap, id_col).join(graph, id_col)
+    return d.join(vel, id_col).join(recent, id_col).join(graph, id_col)

@@ -68,25 +68,26 @@ def rolling_velocity(df: DataFrame, key: str = "sender_cif", value: str = "amoun
     return out.withColumns(cols).drop(*drop)
 
 
-def rolling_distinct_counts(df: DataFrame, key: str = "sender_cif", ties: str = "all",
-                            tiebreak: str = "transaction_id", w_us: int = DAY_US) -> DataFrame:
-    """(tiebreak, unique_receivers_24h, unique_devices_24h) for every row of ``df``.
+def recent_activity(df: DataFrame, key: str = "sender_cif", ties: str = "all", tiebreak: str = "transaction_id",
+                    w_us: int = DAY_US, lookback_s: float | None = None) -> DataFrame:
+    """(tiebreak, unique_receivers_24h, unique_devices_24h, time_since_last_tx) for every row of ``df``.
 
     unique_receivers_24h counts exact receiver texts, unique_devices_24h non-null devices with
     case ignored. Batch: distinct values over ``[t - w, t]`` with all same-time rows. Point in
     time: distinct values among earlier rows in the frame, plus one even when this row repeats
-    one of them. Each count is its own narrow plan, joined on the row id.
+    one of them. The gap is that of :func:`seconds_since_previous`.
     """
-    def one(value: Column, out: str) -> DataFrame:
-        src = df.select(F.col(tiebreak), F.col(key), F.col(US), value.alias("_value"))
-        res = blocked.rolling_distinct(src, key, US, F.col("_value"), w_us, out,
-                                       tiebreak=tiebreak, ties=ties)
-        extra = 1 if ties == "prior" else 0
-        return res.select(tiebreak, (F.col(out) + extra).alias(out))
+    counts = {"unique_receivers_24h": F.col("receiver_cif"), "unique_devices_24h": device_norm("device_mac_hash")}
+    d = blocked.recent(df, key, US, counts, w_us, tiebreak, ties=ties, before="_prev_us")
+    extra = 1 if ties == "prior" else 0
+    return d.select(tiebreak, *[(F.col(c) + extra).alias(c) for c in counts],
+                    _gap(lookback_s).alias("time_since_last_tx"))
 
-    receivers = one(F.col("receiver_cif"), "unique_receivers_24h")
-    devices = one(device_norm("device_mac_hash"), "unique_devices_24h")
-    return receivers.join(devices, tiebreak)
+
+def _gap(lookback_s: float | None) -> Column:
+    """Seconds from ``_prev_us`` to the row; 0 without a previous row or beyond the look-back."""
+    gap = F.coalesce((F.col(US) - F.col("_prev_us")).cast("double") / SECOND_US, F.lit(0.0))
+    return gap if lookback_s is None else F.when(gap <= lookback_s, gap).otherwise(F.lit(0.0))
 
 
 def seconds_since_previous(df: DataFrame, key: str = "sender_cif",
@@ -97,8 +98,4 @@ def seconds_since_previous(df: DataFrame, key: str = "sender_cif",
     With ``lookback_s`` a gap longer than it also gives 0 (the point-in-time definition).
     """
     d = blocked.previous(df, [key], US, tiebreak, out="_prev_us")
-    gap = ((F.col(US) - F.col("_prev_us")).cast("double") / SECOND_US)
-    value = F.coalesce(gap, F.lit(0.0))
-    if lookback_s is not None:
-        value = F.when(value <= lookback_s, value).otherwise(F.lit(0.0))
-    return d.withColumn(out, value).drop("_prev_us")
+    return d.withColumn(out, _gap(lookback_s)).drop("_prev_us")

@@ -117,7 +117,7 @@ def rolling_zscore(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rolling_distinct(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct receivers and devices (case ignored) each sender used in the last day."""
-    return velocity.rolling_distinct_counts(velocity.with_epoch(_payments(spark, data_dir)))
+    return velocity.recent_activity(velocity.with_epoch(_payments(spark, data_dir))).drop("time_since_last_tx")
 
 
 def time_since_last(spark: SparkSession, data_dir: str) -> DataFrame:
