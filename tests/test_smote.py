@@ -20,8 +20,11 @@ def _points(spark, n, dim, seed, dupes=True):
     return spark.createDataFrame(rows, "id string, features array<double>"), x
 
 
-@pytest.mark.parametrize("n,block", [(3, 2000), (40, 7), (300, 50)])
-def test_knn_is_exact(spark, n, block):
+@pytest.mark.parametrize("n,block,per_pivot", [(3, 2000, 1000), (40, 7, 1000), (300, 50, 4)])
+def test_knn_is_exact(spark, monkeypatch, n, block, per_pivot):
+    """Also with cells that pivots of their own divide, and that meet these in several groups."""
+    monkeypatch.setattr(smote, "PER_PIVOT", per_pivot)
+    monkeypatch.setattr(smote, "GROUP_ROWS", 5 * per_pivot)
     df, x = _points(spark, n, 6, n, dupes=n > 10)
     got = {r["id"]: r["neighbours"] for r in smote.nearest_neighbours(df, k=5, block=block).collect()}
     d = ((x[:, None, :] - x[None, :, :]) ** 2).sum(-1)
