@@ -1,4 +1,4 @@
-"""Recent activity against brute force on built payments with ties, repeats and a busy sender."""
+"""Recent activity and frame look-ups against brute force on built payments with ties, repeats and a busy sender."""
 
 from __future__ import annotations
 
@@ -27,3 +27,15 @@ def test_recent_equals_brute_force(spark, ties):
         assert row.at == at and row.prev_us == max((r[2] for r in earlier), default=None)
         assert row.receivers == len({r[3] for r in seen} - {None})
         assert row.devices == len({r[4] for r in seen})
+
+
+def test_frame_rows_equal_a_nested_loop(spark):
+    """One key has most rows in a single moment; some asks find nothing, and some keys have no asks."""
+    draw = np.random.default_rng(5)
+    rows = [(f"t{i:03}", "busy" if i < 150 else f"s{i % 5}", 40 if i < 90 else int(draw.integers(0, 80)), float(i)) for i in range(220)]
+    asks = [(i, ["busy", "s1", "s2", "new", None][i % 5], int(draw.integers(0, 120))) for i in range(60)] + [(60, "busy", 40), (61, "busy", 50)]
+    got = blocked.frame_rows(spark.createDataFrame(asks, "ask long, sender string, at long"),
+                             spark.createDataFrame(rows, "id string, sender string, at long, amount double"),
+                             "sender", "at", 10, "ask", "id", per_part=7, block_us=5).collect()
+    expected = [(ask, *row) for ask, sender, t in asks for row in rows if row[1] == sender and t - 10 <= row[2] <= t]
+    assert sorted(map(tuple, got)) == sorted(expected)

@@ -228,3 +228,34 @@ def recent(df: DataFrame, key: str, us: str, values: dict[str, Column], w_us: in
     return swept.where(F.col("_kind") == 0).select(
         F.col("_id").alias(tiebreak), F.col("_at").alias(us), F.col("_pu").alias(before),
         *[F.col(name).cast("long").alias(name) for name in values])
+
+
+def frame_rows(asks: DataFrame, rows: DataFrame, key: str, us: str, w_us: int, ask_id: str, tiebreak: str,
+               per_part: int = 1000, block_us: int = HOUR_US) -> DataFrame:
+    """(``ask_id``, columns of ``rows``): each ask with the rows of its key timed in ``[t - w, t]``.
+
+    Both tables have the columns ``key`` and ``us``; ``ask_id`` and ``tiebreak`` are unique in
+    theirs. Rows are numbered along time within their key, so the rows of a frame are one range
+    of numbers. The join runs on (key, number // ``per_part``): a second with a million rows of
+    one key is spread like any other million rows, and each pair of parts but those at the two
+    ends of a frame consists of results only.
+    """
+    payload = F.struct(*[F.col(c) for c in rows.columns])
+    ask_type = asks.schema[ask_id].dataType
+    numbered = rows.select(key, F.col(us).alias("_at"), F.lit(1).alias("_rank"), F.col(tiebreak).cast("string").alias("_tie"),
+                           payload.alias(ROW), F.lit(None).cast(ask_type).alias("_ask"))
+    # A frame starts before the rows of its first moment and ends after those of its last.
+    ends = F.array(F.struct((F.col(us) - w_us).alias("_at"), F.lit(0).alias("_rank")),
+                   F.struct(F.col(us).alias("_at"), F.lit(2).alias("_rank")))
+    edges = asks.select(key, F.col(ask_id).alias("_ask"), F.inline(ends)).withColumns(
+        {"_tie": F.lit(""), ROW: F.lit(None).cast(numbered.schema[ROW].dataType)})
+    is_row = F.col("_rank") == 1
+    counted = running(numbered.unionByName(edges), [key], ["_at", "_rank", "_tie"],
+                      [Running("_n", "sum", is_row.cast("int"))], block_us)
+    parts = counted.where(is_row).select(
+        key, (F.col("_n") - 1).alias("_pos"), F.floor((F.col("_n") - 1) / per_part).alias("_part"), ROW)
+    frames = counted.where(~is_row).groupBy(key, "_ask").agg(F.min("_n").alias("_from"), F.max("_n").alias("_to"))
+    frames = frames.where(F.col("_to") > F.col("_from")).withColumn("_part", F.explode(
+        F.sequence(F.floor(F.col("_from") / per_part), F.floor((F.col("_to") - 1) / per_part))))
+    found = frames.join(parts, [key, "_part"]).where((F.col("_pos") >= F.col("_from")) & (F.col("_pos") < F.col("_to")))
+    return found.select(F.col("_ask").alias(ask_id), f"{ROW}.*")
