@@ -10,18 +10,21 @@ from __future__ import annotations
 
 import json
 import time
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.ml.classification import (GBTClassificationModel, GBTClassifier,
                                        RandomForestClassificationModel, RandomForestClassifier)
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.util import inheritable_thread_target
 
 from txrisk import schemas
 from txrisk.functions.columns import hash_unit, round_half_even
 from txrisk.operators import autoencoder, encode, metrics, prepare, ranking, split
 from txrisk.plans.evaluation import REPORTED_TYPOLOGIES
-from txrisk.plans.features import data_version, stored_feature_rows
+from txrisk.plans.features import data_version, deduplicated_payments, stored_feature_rows
 from txrisk.plans.online import online_feature_rows
 from txrisk.session import output_path
 from txrisk.sources import store, tables
@@ -34,6 +37,9 @@ FOREST_PARAMS = {"numTrees": 200, "maxDepth": 15}
 ANOMALY_PERCENTILE = 0.95
 VALIDATION_SHARE = 0.1
 ROWS_PER_TASK = 250_000
+# A boosted fit runs thousands of short jobs, so fewer rows than this are not worth a task of their own.
+ROWS_PER_BOOSTED_TASK = 20_000
+FITS_AT_ONCE = 3
 SEED = 42
 
 
@@ -49,9 +55,16 @@ def labelled_vectors(spark: SparkSession, data_dir: str, rows: DataFrame | None
             .withColumn("vec", array_to_vector("features")))
 
 
+def side_by_side(*fits: Callable[[], object]) -> list:
+    """The results of independent fits, up to three of them running at a time: their short jobs alone leave most cores idle."""
+    inherit = inheritable_thread_target(SparkSession.active())
+    with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
+        return list(pool.map(lambda fit: fit(), [inherit(fit) for fit in fits]))
+
+
 def fit_boosted(train: DataFrame, params: dict | None = None) -> tuple[GBTClassificationModel, float]:
     neg, pos = prepare.class_counts(train)
-    w = prepare.with_weights(train, neg, pos, "boosted")
+    w = prepare.with_weights(train, neg, pos, "boosted").coalesce(-(-(neg + pos) // ROWS_PER_BOOSTED_TASK) or 1)
     est = GBTClassifier(featuresCol="vec", labelCol="is_fraud", weightCol="weight", seed=SEED,
                         **(params or BOOSTED_PARAMS))
     t = time.time()
@@ -115,13 +128,13 @@ def bundle(spark: SparkSession, data_dir: str, cutoff: str | None = None) -> str
     else:
         train = d.where(F.col("split") == "train")
     train = train.cache()
-    boosted, t_boost = fit_boosted(train)
+    train.count()  # fills the cache once for all fits
+    (boosted, t_boost), (means, stds, res, stats), *forests = side_by_side(
+        lambda: fit_boosted(train), lambda: fit_anomaly(train), *([] if cutoff else [lambda: fit_forest(train)]))
     boosted.write().overwrite().save(f"{path}/boosted")
     forest_time = None
-    if not cutoff:
-        forest, forest_time = fit_forest(train)
+    for forest, forest_time in forests:
         forest.write().overwrite().save(f"{path}/forest")
-    means, stds, res, stats = fit_anomaly(train)
     weights = autoencoder.pack(res.params)
     codes = encode.sorted_codes(tables.payments(spark, data_dir))
     importances = boosted.featureImportances.toArray().tolist()
@@ -366,6 +379,33 @@ def score_payments_batch_online(spark: SparkSession, data_dir: str) -> DataFrame
     return spark.read.parquet(f"{target}/scores")
 
 
+def decision_outcomes(scored: DataFrame) -> DataFrame:
+    """Per day and decision, payments and fraud in number and money; every day has all three decisions.
+
+    ``scored`` has timestamp, decision, is_fraud and amount_vnd.
+    """
+    fraud = F.col("is_fraud") == 1
+
+    def outcome(decision: str) -> Column:
+        hit = F.col("decision") == decision
+        return F.struct(F.lit(decision).alias("decision"), F.count_if(hit).alias("payments"), F.count_if(hit & fraud).alias("fraud_payments"),
+                        F.sum(F.when(hit, F.col("amount_vnd")).otherwise(0.0)).alias("amount_vnd"),
+                        F.sum(F.when(hit & fraud, F.col("amount_vnd")).otherwise(0.0)).alias("fraud_amount_vnd"))
+
+    return scored.groupBy(F.col("timestamp").cast("date").alias("day")).agg(
+        F.array(*map(outcome, ("approve", "flag", "block"))).alias("outcomes")).select("day", F.inline("outcomes"))
+
+
+def live_decision_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fraud that the live decisions would have stopped or missed and honest payments they would have held up, day by day.
+
+    Covers the payments that the models of :func:`score_payments_batch_online` were not fitted on.
+    """
+    decisions = score_payments_batch_online(spark, data_dir).select("transaction_id", "decision")
+    later = deduplicated_payments(spark, data_dir).where(F.col("timestamp") >= F.lit(SCORING_CUTOFF).cast("timestamp_ntz"))
+    return decision_outcomes(later.select("transaction_id", "timestamp", "is_fraud", "amount_vnd").join(decisions, "transaction_id"))
+
+
 # Epochs reported by the training-length sweep.
 SWEEP_EPOCHS = [1] + list(range(10, 201, 10))
 
@@ -423,8 +463,8 @@ def balancing_experiment(spark: SparkSession, data_dir: str) -> DataFrame:
     smoted = smote.smote(train.select("transaction_id", "is_fraud", "features"), seed=SEED)
     smoted = smoted.withColumn("vec", array_to_vector("features"))
     est = GBTClassifier(featuresCol="vec", labelCol="is_fraud", seed=SEED, **BOOSTED_PARAMS)
-    with_smote = _test_metrics(est.fit(smoted), test)
-    without_smote = _test_metrics(fit_boosted(train)[0], test)
+    with_smote, without_smote = side_by_side(
+        lambda: _test_metrics(est.fit(smoted), test), lambda: _test_metrics(fit_boosted(train)[0], test))
     rows = []
     for name in BALANCING_METRICS:
         a, b = with_smote[name], without_smote[name]
