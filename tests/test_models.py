@@ -7,6 +7,7 @@ import pytest
 
 from txrisk import schemas
 from txrisk.plans import models
+from txrisk.sources import tables
 
 
 @pytest.fixture(scope="module", autouse=True)
@@ -71,3 +72,14 @@ def test_online_scores(spark, small_dir):
         size = [abs(r["contribution"]) for r in reasons]
         assert len(reasons) == 5 and size == sorted(size, reverse=True)
         assert all(r["direction"] == ("fraud" if r["contribution"] > 0 else "legit") or r["contribution"] == 0 for r in reasons)
+
+
+def test_live_outcomes_add_up_to_the_payments(spark, small_dir):
+    got = models.live_decision_outcomes(spark, small_dir).toPandas()
+    p = tables.payments(spark, small_dir).toPandas()
+    p = p[p.timestamp >= models.SCORING_CUTOFF]
+    days = p.groupby(p.timestamp.dt.date).agg(payments=("is_fraud", "size"), fraud_payments=("is_fraud", "sum"), amount_vnd=("amount_vnd", "sum"))
+    assert len(got) == 3 * len(days) and set(got.decision) == {"approve", "flag", "block"}
+    sums = got.groupby("day")[list(days.columns)].sum()
+    assert (sums.to_numpy() == days.to_numpy()).all()
+    assert (got.fraud_amount_vnd <= got.amount_vnd).all()
