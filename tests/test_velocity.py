@@ -39,3 +39,25 @@ def test_frame_rows_equal_a_nested_loop(spark):
                              "sender", "at", 10, "ask", "id", per_part=7, block_us=5).collect()
     expected = [(ask, *row) for ask, sender, t in asks for row in rows if row[1] == sender and t - 10 <= row[2] <= t]
     assert sorted(map(tuple, got)) == sorted(expected)
+
+
+@pytest.mark.parametrize("ties", ["all", "prior"])
+def test_small_and_busy_keys_get_the_same(spark, ties):
+    """Keys are cut into time blocks from any size on, also the keys with a null in what is summed."""
+    draw = np.random.default_rng(3)
+    rows = [(f"t{i:03}", "busy" if i % 3 else f"s{i % 4}", int(draw.integers(0, 60)), float(draw.integers(1, 9)), f"r{draw.integers(0, 5)}")
+            for i in range(240)]
+    df = spark.createDataFrame([*rows, ("t900", "gap", 7, None, "r1"), ("t901", None, 7, 1.0, "r1")],
+                               "id string, sender string, at long, amount double, receiver string")
+    stats = {"short": ("n", "s"), "long": ("n", "s", "q", "mx")}
+    found = []
+    for most in (0, 70, 1000):
+        sums = blocked.rolling_stats(df, "sender", "at", "amount", {"short": 5, "long": 15}, stats, ties, "id", block_us=5, most=most)
+        recent = blocked.recent(df, "sender", "at", {"receivers": F.col("receiver")}, 15, "id", ties, block_us=5, most=most)
+        found.append(sorted(map(tuple, sums.join(recent.drop("at"), "id").collect())))
+    assert found[0] == found[1] == found[2]
+    by_id = {r[0]: r for r in found[0]}
+    for me, sender, at, _, _ in rows:
+        frame = [r for r in rows if r[1] == sender and at - 15 <= r[2] <= at and (ties == "all" or (r[2], r[0]) <= (at, me))]
+        amounts = [r[3] for r in frame]
+        assert by_id[me][7:11] == (len(frame), sum(amounts), sum(a * a for a in amounts), max(amounts))
