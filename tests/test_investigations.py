@@ -6,6 +6,7 @@ from datetime import datetime, timedelta
 
 from compare import assert_same
 from txrisk import schemas
+from txrisk.operators import trails
 from txrisk.plans import investigations
 
 START = datetime(2026, 2, 3, 10, 0, 0)
@@ -30,6 +31,15 @@ def test_trails_follow_the_time_rules(spark, tmp_path):
                    "back again": (2, 50.0)}
 
 
+def test_long_rounds_find_the_same(spark, tmp_path, monkeypatch):
+    """Rounds with too many payments to send them to every task are joined by a shuffle."""
+    rows = [(f"b{i:03}", i / 20, i, f"n{i % 7}", f"n{i * i % 11}", int(i % 50 == 0)) for i in range(200)]
+    data = write_payments(spark, tmp_path, rows)
+    short = sorted(map(tuple, investigations.trace_fraud_money(spark, data).collect()))
+    monkeypatch.setattr(trails, "SENT_TO_ALL", 0)
+    assert sorted(map(tuple, investigations.trace_fraud_money(spark, data).collect())) == short
+
+
 def test_long_trails_and_busy_accounts(spark, tmp_path, duck):
     chain = [(f"c{i:02}", 20 * i, 10 + i, f"n{i}", f"n{i + 1}", int(i == 0)) for i in range(12)]
     busy = [(f"b{i:03}", i / 90, i, "hub" if i % 3 else "n1", "n2" if i % 5 else "hub", int(i % 40 == 0)) for i in range(300)]

@@ -10,6 +10,10 @@ from txrisk.operators import blocked
 from txrisk.sources import tables
 
 
+#: Up to so many payments of a round, each task gets all of them; more are shuffled, since the driver must hold what all tasks get.
+SENT_TO_ALL = 20_000
+
+
 def spending_times(received: DataFrame, within_us: int = DAY_US) -> DataFrame:
     """(sender_cif, _hour, _after, _until): when accounts can pass on what they ``received``.
 
@@ -46,11 +50,13 @@ def follow(payments: DataFrame, is_source: Column, root: str, within_us: int = D
         tables.write_table(found, f"{root}/trails/hops={hops}")
         newest = spark.read.parquet(f"{root}/trails/hops={hops}")
         trails = spark.read.schema(f"{_ddl(newest)}, hops int").parquet(f"{root}/trails")
-        if newest.isEmpty():
+        rows_found = newest.count()
+        if rows_found == 0:
             return trails
-        later = others.join(spending_times(newest, within_us), ["sender_cif", "_hour"]).where(
+        join = "broadcast" if rows_found <= SENT_TO_ALL else "merge"
+        later = others.join(spending_times(newest, within_us).hint(join), ["sender_cif", "_hour"]).where(
             (F.col("_us") > F.col("_after")) | (F.col("_us") <= F.col("_until")))
-        found = later.select(*newest.columns).join(trails.select("transaction_id"), "transaction_id", "left_anti")
+        found = later.select(*newest.columns).join(trails.select("transaction_id").hint("merge"), "transaction_id", "left_anti")
         hops += 1
 
 
