@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txrisk.operators import blocked
+from txrisk import schemas
+from txrisk.operators import blocked, features
 
 
 @pytest.mark.parametrize("ties", ["all", "prior"])
@@ -61,3 +64,17 @@ def test_small_and_busy_keys_get_the_same(spark, ties):
         frame = [r for r in rows if r[1] == sender and at - 15 <= r[2] <= at and (ties == "all" or (r[2], r[0]) <= (at, me))]
         amounts = [r[3] for r in frame]
         assert by_id[me][7:11] == (len(frame), sum(amounts), sum(a * a for a in amounts), max(amounts))
+
+
+def test_copies_of_a_payment_count_once(spark):
+    """Made-up payments; a sender with a missing amount goes by time blocks."""
+    draw = np.random.default_rng(4)
+    rows = [{"transaction_id": f"t{i:02}", "timestamp": dt.datetime(2026, 2, 1) + dt.timedelta(hours=int(draw.integers(0, 60))),
+             "amount_vnd": float(draw.integers(1, 9)) if i else None, "sender_cif": f"s{i % 3}",
+             "receiver_cif": f"r{draw.integers(0, 4)}" if i % 7 else None, "receiver_bank_code": "VPB", "is_fraud": 0} for i in range(40)]
+    rows = [tuple(r.get(c) for c in schemas.PAYMENTS.fieldNames()) for r in rows]
+    once, again = (features.batch_features(spark.createDataFrame(r, schemas.PAYMENTS)).orderBy("transaction_id").collect()
+                   for r in (rows, [*rows, *rows[::2], *rows[:5]]))
+    assert len(once) == 40 and again == once
+    for r in once:
+        assert r.receiver_in_degree == len({x.sender_cif for x in once if x.receiver_cif and x.receiver_cif == r.receiver_cif})
