@@ -59,6 +59,19 @@ def test_token_files_round_trip(spark, docs, empty, vocabulary, expected, tmp_pa
     assert token_files.token_file_index(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_token_files_are_read_where_they_lie(spark, docs, vocabulary, tmp_path, capsys):
+    """Large corpora have more segments than a join would send to every task by itself."""
+    token_files.write_token_files(docs, str(tmp_path / "ids"), vocabulary(BYTES))
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        token_files.token_file_index(spark, str(tmp_path / "ids")).explain()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+    plan = capsys.readouterr().out
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 @settings(max_examples=60, deadline=None)
 @given(st.lists(st.integers(0, 2**32 - 1) | st.integers(0, 300), max_size=3000), st.sampled_from([0.0, 0.05, 0.5]))
 def test_blocks_keep_any_ids(ids, outliers):

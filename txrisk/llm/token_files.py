@@ -98,36 +98,34 @@ def write_token_files(docs: DataFrame, path: str, vocabulary: str, end_id: int =
     Null texts hold the end id alone. Rows of equal doc_id stand side by side; null ids come first.
     """
 
+    written = 0  # by this task, which has its own copy
+
     def work(batch: pa.RecordBatch):
+        nonlocal written
         part = TaskContext.get().partitionId()
         texts, ids = batch.column("text").to_pylist(), batch.column("doc_id")
         for first, held in blocks(texts):
             tokens, bounds = chunk_encoder(vocabulary).encode([t or "" for t in texts[first:first + len(held)]])
             tokens = np.insert(tokens, bounds[1:], end_id)
-            yield {"part": [part], "doc_ids": [ids.slice(first, len(held)).to_pylist()],
+            yield {"part": [part], "before": [written], "size": [len(tokens)], "doc_ids": [ids.slice(first, len(held)).to_pylist()],
                    "n_tokens": [(np.diff(bounds) + 1).tolist()], "payload": [pack_ids(tokens)]}
+            written += len(tokens)
 
     ordered = docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text")
-    segments = map_batches(ordered, work, "part int, doc_ids array<bigint>, n_tokens array<bigint>, payload binary")
-    size = F.aggregate("n_tokens", F.lit(0).cast("bigint"), lambda total, n: total + n)
-    (segments.withColumn("segment", F.monotonically_increasing_id()).withColumn("size", size)
-     .write.option("compression", "uncompressed").parquet(path))
+    segments = map_batches(ordered, work, "part int, before bigint, size bigint, doc_ids array<bigint>, n_tokens array<bigint>, payload binary")
+    segments.write.option("compression", "uncompressed").parquet(path)
 
 
 def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     """Segments of written token files with ``start``, the ids of all documents before each segment.
 
-    Starts are summed within each part, and over the parts, of which there are as many as writing tasks.
+    Sizes are summed over the parts, of which there are as many as writing tasks; the segments stay where they are.
     """
     segments = spark.read.parquet(path)
-    sizes = segments.select("part", "segment", "size")
-    within = Window.partitionBy("part").orderBy("segment").rowsBetween(Window.unboundedPreceding, -1)
     over = Window.orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = sizes.groupBy("part").agg(F.sum("size").alias("size")).select(
+    parts = segments.groupBy("part").agg(F.sum("size").alias("size")).select(
         "part", F.coalesce(F.sum("size").over(over), F.lit(0)).alias("part_start"))
-    starts = (sizes.withColumn("inner", F.coalesce(F.sum("size").over(within), F.lit(0)))
-              .join(F.broadcast(parts), "part").select("segment", (F.col("part_start") + F.col("inner")).alias("start")))
-    return segments.join(starts, "segment")
+    return segments.join(F.broadcast(parts), "part").withColumn("start", F.col("part_start") + F.col("before")).drop("part_start")
 
 
 def token_file_index(spark: SparkSession, path: str) -> DataFrame:
