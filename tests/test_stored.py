@@ -6,9 +6,11 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from txrisk.functions.columns import from_epoch_us
 from txrisk.operators import encode
 from txrisk.plans import drift, features, online, prepare, streams
 from txrisk.sources import store, tables
+from txrisk.streaming import history
 
 
 def test_training_sets_are_replaced_whole(spark, small_dir, tmp_path):
@@ -53,6 +55,22 @@ def test_live_history_against_a_replay(spark, small_dir):
     assert got == want
 
 
+def test_stored_history_of_small_and_busy_customers(spark):
+    """Keys held in place and by time blocks are the same, and for the former each payment moves to its sender only once."""
+    day, start = 86_400_000_000, 1_769_900_000_000_000
+    rows = [(f"T{i}", start + (i * 37 % 60) * day + i % 3, f"S{i % 4}", f"R{i % 7}", 1.0 + i % 2, ("VCB", " vcb", None, "TCB")[i % 4 - i % 3], "QR", "d")
+            for i in range(400)]
+    p = spark.createDataFrame(rows, "transaction_id string, us bigint, sender_cif string, receiver_cif string, amount_vnd double, "
+                                    "receiver_bank_code string, transaction_type string, device_mac_hash string")
+    p = p.withColumn("timestamp", from_epoch_us("us"))
+    columns = [c for c in history.stored_history(p).columns if c != "request_id"]
+    small, busy = (sorted(map(str, history.stored_history(p, most).select(columns).collect())) for most in (1_000, 0))
+    assert small == busy and len(small) > 100
+    plan = history._last_sessions(history.touches(p.withColumnsRenamed({"us": "_us"}).repartition("sender_cif"), "sender_cif",
+                                                  kinds=("receivers", "banks", "pair")), "sender_cif")
+    assert plan._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+
+
 def test_skew_of_served_features(spark, small_dir):
     got = online.train_serve_skew(spark, small_dir).toPandas().set_index("feature")
     a = features.stored_feature_rows(spark, small_dir).toPandas().set_index("transaction_id")
