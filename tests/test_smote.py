@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from txrisk.operators import prepare, smote
+from txrisk.operators import prepare, smote, split
 
 
 def _points(spark, n, dim, seed, dupes=True):
@@ -90,3 +90,13 @@ def test_neighbours_of_large_sums(spark):
     np.fill_diagonal(apart, np.inf)
     for i, near in enumerate(apart):
         assert [near[int(n[1:])] for n in got[f"p{i:03}"]] == sorted(near)[:5]
+
+
+def test_split_in_place(spark):
+    """Rows get the same split as by ranking all of them, without being moved."""
+    rows = spark.range(0, 1000, 1, 4).select(F.concat(F.lit("T"), F.col("id")).alias("transaction_id"), (F.col("id") % 7 == 0).cast("int").alias("is_fraud"),
+                                             F.array(F.col("id").cast("double")).alias("features"))
+    got = split.with_split(rows)
+    assert {(r.transaction_id, r.split) for r in got.collect()} == {(r.transaction_id, r.split) for r in split.stratified_split(rows).collect()}
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert not any("Exchange" in line and "features" in line for line in plan.splitlines()) and got.rdd.getNumPartitions() == 4
