@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from txrisk import schemas
+from txrisk.operators import autoencoder
 from txrisk.plans import models
 from txrisk.sources import tables
 
@@ -83,3 +85,17 @@ def test_live_outcomes_add_up_to_the_payments(spark, small_dir):
     sums = got.groupby("day")[list(days.columns)].sum()
     assert (sums.to_numpy() == days.to_numpy()).all()
     assert (got.fraud_amount_vnd <= got.amount_vnd).all()
+
+
+def test_training_rows_are_computed_once(spark):
+    """Not again for every epoch."""
+    seen = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for pdf in batches:
+            seen.add(len(pdf))
+            yield pdf
+
+    rows = spark.range(0, 200, 1, 2).select(F.array(*(F.randn(i) for i in range(32))).alias("scaled")).mapInPandas(counted, "scaled array<double>")
+    result = autoencoder.train(rows, spark.createDataFrame([([0.5] * 32,)], "scaled array<double>"), epochs=3)
+    assert len(result.history) == 3 and seen.value == 200
